@@ -101,17 +101,9 @@ def clean_side_table(name: str, df: DataFrame) -> DataFrame:
     return out
 
 
-def clean_postings_strict(postings: DataFrame) -> DataFrame:
-    """Strict posting cleaning: typed columns and one row per job.
-
-    Salaries become doubles, counts ints, the remote flag a boolean and times
-    UTC timestamps; the description is scrubbed to ASCII letters, digits and
-    single spaces. Of the rows of a job, the one with the latest listing time
-    (NULL oldest), then most views, then most applies is kept; only then are
-    jobs without ``job_id``, ``title``, ``company_id`` or ``description``
-    dropped. A hash of the whole row breaks remaining ties, so reruns agree.
-    """
-    typed = postings.select(*POSTING_COLUMNS).withColumns(
+def strict_typed(postings: DataFrame) -> DataFrame:
+    """Row-level part of strict cleaning: typed columns and a scrubbed description."""
+    return postings.select(*POSTING_COLUMNS).withColumns(
         {
             "max_salary": parse_decimal("max_salary"),
             "med_salary": parse_decimal("med_salary"),
@@ -126,6 +118,12 @@ def clean_postings_strict(postings: DataFrame) -> DataFrame:
             "company_id": whole_number_id("company_id"),
         }
     )
+
+
+def latest_job_version(typed: DataFrame) -> DataFrame:
+    """One row per job: latest listing time (NULL oldest), then most views, then
+    most applies; a hash of the whole row breaks remaining ties, so reruns and
+    incremental merges agree."""
     tiebreak = F.xxhash64(*[F.col(c) for c in POSTING_COLUMNS])
     latest = Window.partitionBy("job_id").orderBy(
         F.col("listed_time").desc_nulls_last(),
@@ -133,9 +131,23 @@ def clean_postings_strict(postings: DataFrame) -> DataFrame:
         F.col("applies").desc_nulls_last(),
         tiebreak.desc(),
     )
-    one_per_job = (
+    return (
         typed.withColumn("_rank", F.row_number().over(latest))
         .filter(F.col("_rank") == 1)
         .drop("_rank")
     )
-    return one_per_job.dropna(subset=["job_id", "title", "company_id", "description"])
+
+
+REQUIRED_JOB_FIELDS = ["job_id", "title", "company_id", "description"]
+
+
+def clean_postings_strict(postings: DataFrame) -> DataFrame:
+    """Strict posting cleaning: typed columns and one row per job.
+
+    Salaries become doubles, counts ints, the remote flag a boolean and times
+    UTC timestamps; the description is scrubbed to ASCII letters, digits and
+    single spaces. Of the rows of a job the latest version is kept
+    (:func:`latest_job_version`); only then are jobs without ``job_id``,
+    ``title``, ``company_id`` or ``description`` dropped.
+    """
+    return latest_job_version(strict_typed(postings)).dropna(subset=REQUIRED_JOB_FIELDS)

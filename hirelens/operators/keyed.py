@@ -43,8 +43,10 @@ class AppendLog:
         """Store one batch; writing the same batch id again replaces it."""
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
-    def read(self, schema=None) -> DataFrame | None:
-        """All stored batches, or None if nothing has been written."""
+    def read(self, schema=None, keep_batch: bool = False) -> DataFrame | None:
+        """All stored batches, or None if nothing has been written.
+
+        With ``keep_batch`` the batch id stays as column ``batch``."""
         reader = self.spark.read
         try:
             df = reader.option("basePath", self.path).parquet(f"{self.path}/batch=*")
@@ -52,6 +54,8 @@ class AppendLog:
             return None
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if keep_batch:
+            return df
         return df.drop("batch") if "batch" in df.columns else df
 
 
@@ -75,3 +79,11 @@ class KeyedTable:
     def current(self) -> DataFrame | None:
         stored = self.log.read()
         return None if stored is None else self.reduce(stored)
+
+
+def latest_batch_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of the newest batch per key, for logs of full per-key updates."""
+    newest = F.max("batch").over(Window.partitionBy(*keys))
+    return log.withColumn("_newest", newest).filter(F.col("batch") == F.col("_newest")).drop(
+        "_newest", "batch"
+    )
