@@ -44,6 +44,9 @@ SIDE_TABLE_DEFAULTS: dict[str, dict[str, object]] = {
     "company_industries": {},
 }
 
+# Fields a strictly cleaned job must hold.
+REQUIRED_JOB_FIELDS = ["job_id", "title", "company_id", "description"]
+
 # Tables de-duplicated again after filling, so rows made equal by the fill collapse.
 REDEDUPLICATED_AFTER_FILL = {"skills", "industries"}
 
@@ -122,13 +125,18 @@ def strict_typed(postings: DataFrame) -> DataFrame:
 
 def latest_job_version(typed: DataFrame) -> DataFrame:
     """One row per job: latest listing time (NULL oldest), then most views, then
-    most applies; a hash of the whole row breaks remaining ties, so reruns and
-    incremental merges agree."""
+    most applies. Among rows still tied, one holding every required field wins
+    (so an arbitrary pick never drops a job), then a hash of the whole row, so
+    reruns and incremental merges agree."""
     tiebreak = F.xxhash64(*[F.col(c) for c in POSTING_COLUMNS])
+    complete = F.col("title").isNotNull() & F.col("company_id").isNotNull() & F.col(
+        "description"
+    ).isNotNull()
     latest = Window.partitionBy("job_id").orderBy(
         F.col("listed_time").desc_nulls_last(),
         F.col("views").desc_nulls_last(),
         F.col("applies").desc_nulls_last(),
+        complete.desc(),
         tiebreak.desc(),
     )
     return (
@@ -138,9 +146,6 @@ def latest_job_version(typed: DataFrame) -> DataFrame:
     )
 
 
-REQUIRED_JOB_FIELDS = ["job_id", "title", "company_id", "description"]
-
-
 def clean_postings_strict(postings: DataFrame) -> DataFrame:
     """Strict posting cleaning: typed columns and one row per job.
 

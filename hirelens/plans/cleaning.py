@@ -180,3 +180,30 @@ def co_located_layout(spark: SparkSession, data_dir: str, num_buckets: int | Non
             )
         )
     return fold(DataFrame.unionByName, reports)
+
+
+# Reference SQL (DuckDB dialect) for the cleaning jobs, used by the tests.
+CLEAN_SIDE_TABLES_REFERENCE_SQL = "\nUNION ALL\n".join(
+    [
+        "SELECT 'skills' AS table_name, count(*) AS rows_out FROM (SELECT DISTINCT skill_abr, "
+        "coalesce(skill_name, 'Unknown') FROM (SELECT DISTINCT * FROM skills))",
+        "SELECT 'industries' AS table_name, count(*) AS rows_out FROM (SELECT DISTINCT industry_id, "
+        "coalesce(industry_name, 'Unknown') FROM (SELECT DISTINCT * FROM industries))",
+    ]
+    + [
+        f"SELECT '{t}' AS table_name, count(*) AS rows_out FROM (SELECT DISTINCT * FROM {t})"
+        for t in SIDE_TABLES
+        if t not in ("skills", "industries")
+    ]
+)
+
+COMPANY_SNAPSHOT_MERGE_REFERENCE_SQL = """
+WITH ranked AS (
+  SELECT CAST(company_id AS BIGINT) AS company_id, employee_count, follower_count, time_recorded,
+         row_number() OVER (PARTITION BY company_id ORDER BY time_recorded DESC) AS rn,
+         count(DISTINCT time_recorded) OVER (PARTITION BY company_id) AS snapshots
+  FROM employee_counts
+)
+SELECT company_id, employee_count, follower_count, time_recorded, snapshots
+FROM ranked WHERE rn = 1
+"""

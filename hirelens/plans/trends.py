@@ -164,3 +164,138 @@ def l_diversity_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 12
         F.least(sketches.sketch_estimate(F.col("_sketch")), F.col("rows"))
         .cast("bigint").alias("diversity_estimate"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the trend and sampling queries, used by the
+# tests. The strict-postings part keeps each job's latest listing (then most
+# views, then most applies) and the jobs with all required fields.
+_DECIMAL = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+STRICT_LISTINGS_REFERENCE_CTE = f"""
+typed AS (
+  SELECT job_id, title, description, work_type,
+         CASE WHEN company_id = floor(company_id) THEN CAST(company_id AS BIGINT) END AS company_id,
+         CASE WHEN regexp_full_match(trim(listed_time), {_DECIMAL})
+              THEN floor(CAST(trim(listed_time) AS DOUBLE)) END AS listed_ms,
+         CASE WHEN regexp_full_match(trim(views), {_DECIMAL})
+              THEN trunc(CAST(trim(views) AS DOUBLE)) END AS views_n,
+         CASE WHEN regexp_full_match(trim(applies), {_DECIMAL})
+              THEN trunc(CAST(trim(applies) AS DOUBLE)) END AS applies_n
+  FROM postings
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY job_id
+    ORDER BY listed_ms DESC NULLS LAST, views_n DESC NULLS LAST, applies_n DESC NULLS LAST,
+             (title IS NOT NULL AND company_id IS NOT NULL AND description IS NOT NULL) DESC) AS rn
+  FROM typed
+),
+strict AS (
+  SELECT job_id, title, work_type, company_id,
+         CAST(floor(listed_ms / 1000) AS BIGINT) AS listed_s
+  FROM ranked
+  WHERE rn = 1 AND job_id IS NOT NULL AND title IS NOT NULL AND company_id IS NOT NULL
+    AND description IS NOT NULL
+),
+timeline AS (
+  SELECT js.skill_abr, js.job_id, s.listed_s AS ts
+  FROM job_skills js JOIN strict s ON js.job_id = s.job_id
+  WHERE s.listed_s IS NOT NULL
+)
+"""
+
+AS_OF_SECONDS = 1714521600  # 2024-05-01 00:00:00 UTC, the default reference time
+
+SKILL_TIMELINE_REFERENCE_SQL = f"WITH {STRICT_LISTINGS_REFERENCE_CTE} SELECT * FROM timeline"
+
+TRENDING_SKILLS_REFERENCE_SQL = f"""
+WITH {STRICT_LISTINGS_REFERENCE_CTE}
+SELECT skill_abr, count(*) AS count FROM timeline
+WHERE ts >= {AS_OF_SECONDS - 30 * 86400}
+GROUP BY skill_abr ORDER BY count DESC, skill_abr
+"""
+
+SKILL_TREND_WINDOWS_REFERENCE_SQL = f"""
+WITH {STRICT_LISTINGS_REFERENCE_CTE}
+SELECT CAST(w AS INTEGER) AS window_days, 'IT' AS skill,
+       (SELECT count(*) FROM timeline WHERE skill_abr = 'IT' AND ts >= {AS_OF_SECONDS} - w * 86400)
+       AS count
+FROM (VALUES (7), (30), (90)) AS windows(w)
+"""
+
+EMERGING_SKILLS_REFERENCE_SQL = f"""
+WITH {STRICT_LISTINGS_REFERENCE_CTE},
+counts AS (
+  SELECT skill_abr,
+         count(*) FILTER (WHERE ts >= {AS_OF_SECONDS - 7 * 86400}) AS recent_count,
+         count(*) FILTER (WHERE ts >= {AS_OF_SECONDS - 90 * 86400}
+                           AND ts < {AS_OF_SECONDS - 7 * 86400}) AS historical_count
+  FROM timeline GROUP BY skill_abr
+)
+SELECT skill_abr, recent_count, historical_count,
+       recent_count * (90.0 / 7.0) / historical_count AS growth_ratio
+FROM counts WHERE recent_count > 0 AND historical_count > 0
+ORDER BY growth_ratio DESC, skill_abr
+"""
+
+SKILL_MONTHLY_DEMAND_REFERENCE_SQL = f"""
+WITH {STRICT_LISTINGS_REFERENCE_CTE},
+per AS (
+  SELECT CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE) AS month, skill_abr,
+         count(*) AS events
+  FROM timeline GROUP BY 1, 2
+)
+SELECT month, skill_abr, events, events / sum(events) OVER (PARTITION BY month) AS share FROM per
+"""
+
+RESERVOIR_SAMPLE_PER_GROUP_REFERENCE_SQL = f"""
+WITH {STRICT_LISTINGS_REFERENCE_CTE},
+ranked_jobs AS (
+  SELECT work_type, job_id,
+         row_number() OVER (PARTITION BY work_type ORDER BY md5('1234:' || job_id)) AS rank_in_group
+  FROM strict
+)
+SELECT work_type, job_id, CAST(rank_in_group AS INTEGER) AS rank_in_group
+FROM ranked_jobs WHERE rank_in_group <= 1000
+"""
+
+SAMPLE_FRACTION_REFERENCE_SQL = f"""
+WITH {STRICT_LISTINGS_REFERENCE_CTE},
+hashed AS (
+  SELECT job_id,
+         CAST(CAST('0x' || substr(md5('1234:' || job_id), 1, 16) AS UBIGINT) AS DOUBLE)
+           / 18446744073709551616.0 AS u
+  FROM strict
+)
+SELECT job_id, u FROM hashed WHERE u < 0.15
+"""
+
+TRAIN_TEST_SPLIT_REFERENCE_SQL = """
+SELECT job_id,
+       CASE WHEN CAST(CAST('0x' || substr(md5('1234:' || job_id), 1, 16) AS UBIGINT) AS DOUBLE)
+                 / 18446744073709551616.0 < 0.8 THEN 'train' ELSE 'test' END AS split
+FROM (SELECT DISTINCT job_id FROM postings WHERE job_id IS NOT NULL)
+"""
+
+BLOOM_SKILL_FILTER_REFERENCE_SQL = """
+SELECT DISTINCT CAST(CAST('0x' || md5(skill_abr || '_' || i) AS UHUGEINT) % 10000 AS INTEGER) AS bit
+FROM skills, range(5) AS r(i)
+WHERE skill_abr IS NOT NULL
+"""
+
+BLOOM_SKILL_PROBE_REFERENCE_SQL = """
+WITH bits AS (
+  SELECT DISTINCT CAST('0x' || md5(skill_abr || '_' || i) AS UHUGEINT) % 10000 AS bit
+  FROM skills, range(5) AS r(i) WHERE skill_abr IS NOT NULL
+),
+probes AS (
+  SELECT DISTINCT skill_abr AS probe FROM job_skills WHERE skill_abr IS NOT NULL
+),
+positions AS (
+  SELECT probe, CAST('0x' || md5(probe || '_' || i) AS UHUGEINT) % 10000 AS pos
+  FROM probes, range(5) AS r(i)
+)
+SELECT probe, bool_and(b.bit IS NOT NULL) AS might_contain
+FROM positions p LEFT JOIN bits b ON p.pos = b.bit
+GROUP BY probe
+UNION ALL
+SELECT NULL AS probe, false AS might_contain
+"""
