@@ -17,8 +17,6 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _MIN_MILLIS = -62135596800000
 _MAX_MILLIS = 253402300799999
 
-INT_MIN = -(2**31)
-INT_MAX = 2**31 - 1
 
 
 def _col(c: str | Column) -> Column:
@@ -39,18 +37,16 @@ def is_bad_decimal(c: str | Column) -> Column:
 
 def truncate_to_int(value: Column) -> Column:
     """A double truncated toward zero to int; NULL if outside the 32-bit range."""
-    whole = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value))
-    return F.when((whole >= INT_MIN) & (whole <= INT_MAX), whole.cast("int"))
+    return value.try_cast("int")
 
 
 def epoch_millis_to_timestamp(c: str | Column) -> Column:
-    """Epoch milliseconds written as decimal text to a UTC timestamp, else NULL."""
-    millis = parse_decimal(c)
-    whole = F.when(millis >= 0, F.floor(millis)).otherwise(F.ceil(millis))
-    return F.when(
-        (whole >= _MIN_MILLIS) & (whole <= _MAX_MILLIS),
-        F.timestamp_millis(whole.cast("bigint")),
-    )
+    """Epoch milliseconds written as decimal text to a UTC timestamp, else NULL.
+
+    Whole milliseconds (truncated toward zero) outside years 0001-9999 give NULL.
+    """
+    whole = parse_decimal(c).try_cast("bigint")
+    return F.when(whole.between(_MIN_MILLIS, _MAX_MILLIS), F.timestamp_millis(whole))
 
 
 def epoch_millis_number(c: str | Column) -> Column:
@@ -76,9 +72,10 @@ def scrub_text(c: str | Column) -> Column:
     Every other character becomes a space first, so ``'C++'`` becomes ``'C'``
     and ``'café!'`` becomes ``'caf'``. NULL stays NULL and an empty result stays.
     """
-    spaced = F.regexp_replace(_col(c), r"[^a-zA-Z0-9\s]", " ")
-    collapsed = F.regexp_replace(spaced, r"\s+", " ")
-    return F.trim(collapsed)
+    # Replacing each run of characters that are not ASCII letters or digits by one
+    # space equals replacing the other characters by spaces and then collapsing
+    # white space, in a single regex pass.
+    return F.trim(F.regexp_replace(_col(c), r"[^a-zA-Z0-9]+", " "))
 
 
 def recode_pay_period(c: str | Column) -> Column:

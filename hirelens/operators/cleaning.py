@@ -104,55 +104,82 @@ def clean_side_table(name: str, df: DataFrame) -> DataFrame:
     return out
 
 
-def strict_typed(postings: DataFrame) -> DataFrame:
-    """Row-level part of strict cleaning: typed columns and a scrubbed description."""
+# Large free-text columns left out of the version hash (they are still compared
+# through every other column of a re-delivered row).
+_UNHASHED = {"description", "skills_desc"}
+
+
+def with_version_keys(postings: DataFrame) -> DataFrame:
+    """Raw posting columns plus the keys that order versions of a job.
+
+    ``_listed``, ``_views`` and ``_applies`` are the typed listing time and
+    counts, ``_company`` the whole-number company id, ``_complete`` whether the
+    row holds every required field and ``_hash`` a hash of the raw row (without
+    the long free text) that breaks remaining ties the same way in every run.
+    """
     return postings.select(*POSTING_COLUMNS).withColumns(
         {
-            "max_salary": parse_decimal("max_salary"),
-            "med_salary": parse_decimal("med_salary"),
-            "min_salary": parse_decimal("min_salary"),
-            "views": truncate_to_int(parse_decimal("views")),
-            "applies": truncate_to_int(parse_decimal("applies")),
-            "remote_allowed": strict_remote_flag("remote_allowed"),
-            "listed_time": epoch_millis_to_timestamp("listed_time"),
-            "closed_time": epoch_millis_to_timestamp("closed_time"),
-            "original_listed_time": epoch_millis_to_timestamp("original_listed_time"),
-            "description": scrub_text("description"),
-            "company_id": whole_number_id("company_id"),
+            "_listed": epoch_millis_to_timestamp("listed_time"),
+            "_views": truncate_to_int(parse_decimal("views")),
+            "_applies": truncate_to_int(parse_decimal("applies")),
+            "_company": whole_number_id("company_id"),
+            "_hash": F.xxhash64(*[F.col(c) for c in POSTING_COLUMNS if c not in _UNHASHED]),
         }
+    ).withColumn(
+        "_complete",
+        F.col("title").isNotNull() & F.col("_company").isNotNull()
+        & F.col("description").isNotNull(),
     )
 
 
-def latest_job_version(typed: DataFrame) -> DataFrame:
+def pick_latest_version(keyed: DataFrame) -> DataFrame:
     """One row per job: latest listing time (NULL oldest), then most views, then
     most applies. Among rows still tied, one holding every required field wins
-    (so an arbitrary pick never drops a job), then a hash of the whole row, so
-    reruns and incremental merges agree."""
-    tiebreak = F.xxhash64(*[F.col(c) for c in POSTING_COLUMNS])
-    complete = F.col("title").isNotNull() & F.col("company_id").isNotNull() & F.col(
-        "description"
-    ).isNotNull()
+    (so an arbitrary pick never drops a job), then the larger row hash."""
     latest = Window.partitionBy("job_id").orderBy(
-        F.col("listed_time").desc_nulls_last(),
-        F.col("views").desc_nulls_last(),
-        F.col("applies").desc_nulls_last(),
-        complete.desc(),
-        tiebreak.desc(),
+        F.col("_listed").desc_nulls_last(),
+        F.col("_views").desc_nulls_last(),
+        F.col("_applies").desc_nulls_last(),
+        F.col("_complete").desc(),
+        F.col("_hash").desc(),
     )
     return (
-        typed.withColumn("_rank", F.row_number().over(latest))
+        keyed.withColumn("_rank", F.row_number().over(latest))
         .filter(F.col("_rank") == 1)
         .drop("_rank")
     )
 
 
+def finish_strict(keyed: DataFrame) -> DataFrame:
+    """Drop rows lacking a required field and type the remaining columns.
+
+    The typing runs after the per-job pick, so a reader that never selects the
+    description (say, a timeline) never pays for scrubbing it.
+    """
+    kept = keyed.filter(F.col("job_id").isNotNull() & F.col("_complete"))
+    typed = {
+        "max_salary": parse_decimal("max_salary"),
+        "med_salary": parse_decimal("med_salary"),
+        "min_salary": parse_decimal("min_salary"),
+        "views": F.col("_views"),
+        "applies": F.col("_applies"),
+        "remote_allowed": strict_remote_flag("remote_allowed"),
+        "listed_time": F.col("_listed"),
+        "closed_time": epoch_millis_to_timestamp("closed_time"),
+        "original_listed_time": epoch_millis_to_timestamp("original_listed_time"),
+        "description": scrub_text("description"),
+        "company_id": F.col("_company"),
+    }
+    return kept.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in POSTING_COLUMNS])
+
+
 def clean_postings_strict(postings: DataFrame) -> DataFrame:
     """Strict posting cleaning: typed columns and one row per job.
 
     Salaries become doubles, counts ints, the remote flag a boolean and times
     UTC timestamps; the description is scrubbed to ASCII letters, digits and
     single spaces. Of the rows of a job the latest version is kept
-    (:func:`latest_job_version`); only then are jobs without ``job_id``,
+    (:func:`pick_latest_version`); only then are jobs without ``job_id``,
     ``title``, ``company_id`` or ``description`` dropped.
     """
-    return latest_job_version(strict_typed(postings)).dropna(subset=REQUIRED_JOB_FIELDS)
+    return finish_strict(pick_latest_version(with_version_keys(postings)))

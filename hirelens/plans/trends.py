@@ -26,9 +26,13 @@ def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the timeline partitioned by UTC listing date and return it."""
     path = output_path(spark, data_dir, "timeline")
-    trends.with_listing_date(timeline(spark, data_dir)).write.mode("overwrite").partitionBy(
-        "listing_date"
-    ).parquet(path)
+    dated = trends.with_listing_date(timeline(spark, data_dir))
+    # Range partitions over (date, job) give each task a contiguous run of
+    # dates, so every date folder gets few, evenly sized files.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dated.repartitionByRange(parts, "listing_date", "job_id").write.mode(
+        "overwrite"
+    ).partitionBy("listing_date").parquet(path)
     return spark.read.parquet(path).select("skill_abr", "job_id", "ts")
 
 
