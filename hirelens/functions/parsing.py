@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 # optional exponent. Thousands separators, currency signs and words do not match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The same pattern as a quoted SQL literal for engines that match whole strings
+# (used by the reference SQL that states what the queries return).
+DECIMAL_SQL_LITERAL = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+
 # Epoch milliseconds that map to a timestamp between years 0001 and 9999.
 _MIN_MILLIS = -62135596800000
 _MAX_MILLIS = 253402300799999

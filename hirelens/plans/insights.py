@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.functions.parsing import epoch_millis_to_timestamp, utc_month
+from hirelens.functions.parsing import DECIMAL_SQL_LITERAL, epoch_millis_to_timestamp, utc_month
 from hirelens.operators import insights
 from hirelens.operators.cleaning import with_bigint_company_id
 from hirelens.operators.keyed import KeyedTable, latest_per_key
 from hirelens.plans.cleaning import current_postings, latest_snapshots, strict_postings
+from hirelens.plans.trends import STRICT_LISTINGS_REFERENCE_CTE
 from hirelens.session import output_path
 from hirelens.sources.tables import read_table, read_tables
 
@@ -114,3 +115,99 @@ def company_profile_current(spark: SparkSession, data_dir: str,
     )
     table.merge(profiles, batch_id)
     return table.current()
+
+
+# Reference SQL (DuckDB dialect) for the insight queries, used by the tests.
+_MONTH_OF_SECONDS = "CAST(date_trunc('month', make_timestamp({s} * 1000000)) AS DATE)"
+_PERIOD_FACTOR = (
+    "CASE lower(trim(pay_period)) WHEN 'hourly' THEN 2080.0 WHEN 'weekly' THEN 52.0 "
+    "WHEN 'biweekly' THEN 26.0 WHEN 'monthly' THEN 12.0 WHEN 'yearly' THEN 1.0 END"
+)
+
+YEARLY_REFERENCE_CTE = f"""{STRICT_LISTINGS_REFERENCE_CTE},
+yearly AS (
+  SELECT job_id, pay_period, base_salary, base_salary * {_PERIOD_FACTOR} AS yearly_salary, currency
+  FROM (SELECT *, coalesce(med_salary_d, (min_salary_d + max_salary_d) / 2) AS base_salary
+        FROM strict)
+  WHERE base_salary IS NOT NULL
+)
+"""
+
+ANNUALIZE_SALARY_REFERENCE_SQL = f"WITH {YEARLY_REFERENCE_CTE} SELECT * FROM yearly"
+
+SALARY_HEATMAP_REFERENCE_SQL = f"""
+WITH {STRICT_LISTINGS_REFERENCE_CTE},
+rows AS (
+  SELECT CASE WHEN contains(location, ',')
+              AND regexp_full_match(trim(string_split(location, ',')[-1]), '[A-Z]{{2}}')
+              THEN trim(string_split(location, ',')[-1]) END AS state,
+         max_salary_d * {_PERIOD_FACTOR} AS yearly_max
+  FROM strict
+)
+SELECT state, count(*) AS postings, avg(yearly_max) AS avg_max_salary
+FROM rows WHERE state IS NOT NULL AND yearly_max IS NOT NULL GROUP BY state
+"""
+
+SALARY_BY_SEGMENT_REFERENCE_SQL = f"""
+WITH {YEARLY_REFERENCE_CTE},
+names AS (
+  SELECT DISTINCT ji.job_id, coalesce(i.industry_name, 'Unknown') AS job_industry_name
+  FROM job_industries ji LEFT JOIN industries i ON ji.industry_id = i.industry_id
+)
+SELECT coalesce(n.job_industry_name, 'Unknown') AS job_industry_name,
+       coalesce(s.location, 'Unknown') AS location,
+       count(*) AS postings, min(y.yearly_salary) AS min_salary,
+       avg(y.yearly_salary) AS avg_salary, max(y.yearly_salary) AS max_salary
+FROM yearly y
+LEFT JOIN names n ON y.job_id = n.job_id
+LEFT JOIN strict s ON y.job_id = s.job_id
+WHERE y.yearly_salary IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SKILL_SALARY_REFERENCE_SQL = f"""
+WITH {YEARLY_REFERENCE_CTE},
+names AS (
+  SELECT DISTINCT js.job_id, s.skill_name
+  FROM job_skills js JOIN skills s ON js.skill_abr = s.skill_abr
+  WHERE s.skill_name IS NOT NULL
+)
+SELECT n.skill_name, count(*) AS jobs, avg(y.yearly_salary) AS avg_yearly_salary
+FROM names n JOIN yearly y ON n.job_id = y.job_id
+WHERE y.yearly_salary IS NOT NULL
+GROUP BY n.skill_name
+"""
+
+COMPANY_HIRING_TREND_REFERENCE_SQL = f"""
+WITH {STRICT_LISTINGS_REFERENCE_CTE}
+SELECT company_id, {_MONTH_OF_SECONDS.format(s="listed_s")} AS month, count(*) AS postings
+FROM strict WHERE listed_s IS NOT NULL GROUP BY 1, 2
+"""
+
+COMPANY_JOB_TYPES_REFERENCE_SQL = f"""
+WITH {STRICT_LISTINGS_REFERENCE_CTE}
+SELECT company_id, work_type, remote_flag AS remote_allowed, count(*) AS postings
+FROM strict GROUP BY 1, 2, 3
+"""
+
+REMOTE_WORK_TREND_REFERENCE_SQL = f"""
+WITH ranked AS (
+  SELECT job_id, listed_time, remote_allowed,
+         row_number() OVER (PARTITION BY job_id ORDER BY
+           CASE WHEN regexp_full_match(trim(listed_time), {DECIMAL_SQL_LITERAL})
+                THEN CAST(trim(listed_time) AS DOUBLE) END DESC NULLS LAST,
+           CASE WHEN regexp_full_match(trim(views), {DECIMAL_SQL_LITERAL})
+                THEN CAST(trim(views) AS DOUBLE) END DESC NULLS LAST) AS rn
+  FROM postings WHERE job_id IS NOT NULL
+),
+months AS (
+  SELECT {_MONTH_OF_SECONDS.format(s="CAST(floor(trunc(CAST(trim(listed_time) AS DOUBLE)) / 1000) AS BIGINT)")}
+           AS month,
+         coalesce(lower(trim(remote_allowed)) IN ('true', '1', '1.0'), false) AS remote
+  FROM ranked
+  WHERE rn = 1 AND regexp_full_match(trim(listed_time), {DECIMAL_SQL_LITERAL})
+)
+SELECT month, count(*) AS postings, count(*) FILTER (WHERE remote) AS remote_postings,
+       count(*) FILTER (WHERE remote) / count(*) AS remote_share
+FROM months GROUP BY month
+"""

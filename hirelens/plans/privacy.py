@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import enrich, privacy
-from hirelens.plans.wide import model_rows
+from hirelens.plans.wide import MODEL_ROWS_REFERENCE_CTE, model_rows
 
 QUASI_IDS = ["location", "job_industry_name"]
 SENSITIVE = "salaries_med_salary"
@@ -45,3 +45,31 @@ def disparate_impact_salary(spark: SparkSession, data_dir: str,
         unprivileged_location = unprivileged_location or top[1]
     return privacy.disparate_impact(rows, "location", SENSITIVE,
                                     privileged_location, unprivileged_location)
+
+
+# Reference SQL (DuckDB dialect) for the privacy queries, used by the tests.
+K_ANONYMITY_REFERENCE_SQL = f"""
+WITH {MODEL_ROWS_REFERENCE_CTE}
+SELECT location, job_industry_name, count(*) AS count
+FROM model_rows GROUP BY location, job_industry_name HAVING count(*) >= 5
+"""
+
+K_ANONYMIZE_REFERENCE_SQL = f"""
+WITH {MODEL_ROWS_REFERENCE_CTE},
+groups AS (
+  SELECT location, job_industry_name FROM model_rows
+  GROUP BY location, job_industry_name HAVING count(*) >= 5
+)
+SELECT m.salaries_med_salary, m.location, m.job_industry_name, m.work_type, m.remote_allowed,
+       m.company_employee_count, m.company_follower_count
+FROM model_rows m SEMI JOIN groups g
+  ON m.location IS NOT DISTINCT FROM g.location
+ AND m.job_industry_name IS NOT DISTINCT FROM g.job_industry_name
+"""
+
+L_DIVERSITY_REFERENCE_SQL = f"""
+WITH {MODEL_ROWS_REFERENCE_CTE}
+SELECT location, job_industry_name, count(DISTINCT salaries_med_salary) AS diversity
+FROM model_rows GROUP BY location, job_industry_name
+HAVING count(DISTINCT salaries_med_salary) >= 3
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelens.functions.parsing import DECIMAL_SQL_LITERAL
 from hirelens.operators import audit, demand
 from hirelens.schemas import DECLARED_KEYS, TABLE_NAMES
 from hirelens.session import output_path
@@ -164,7 +165,7 @@ FROM (
      listed_time, original_listed_time, expiry, closed_time
   INTO NAME column_name VALUE raw_value
 )
-WHERE NOT regexp_full_match(trim(raw_value), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+WHERE NOT regexp_full_match(trim(raw_value), """ + DECIMAL_SQL_LITERAL + """)
 """
 
 HIGH_SALARIES_REFERENCE_SQL = """

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.functions.parsing import utc_month
+from hirelens.functions.parsing import DECIMAL_SQL_LITERAL, utc_month
 from hirelens.operators import sampling, sketches, trends
 from hirelens.plans.cleaning import strict_postings
 from hirelens.plans.wide import model_rows
@@ -173,16 +173,22 @@ def l_diversity_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 12
 # Reference SQL (DuckDB dialect) for the trend and sampling queries, used by the
 # tests. The strict-postings part keeps each job's latest listing (then most
 # views, then most applies) and the jobs with all required fields.
-_DECIMAL = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
 STRICT_LISTINGS_REFERENCE_CTE = f"""
 typed AS (
-  SELECT job_id, title, description, work_type,
+  SELECT job_id, title, description, work_type, location, pay_period, currency,
+         coalesce(lower(remote_allowed) = 'true', false) AS remote_flag,
+         CASE WHEN regexp_full_match(trim(max_salary), {DECIMAL_SQL_LITERAL})
+              THEN CAST(trim(max_salary) AS DOUBLE) END AS max_salary_d,
+         CASE WHEN regexp_full_match(trim(med_salary), {DECIMAL_SQL_LITERAL})
+              THEN CAST(trim(med_salary) AS DOUBLE) END AS med_salary_d,
+         CASE WHEN regexp_full_match(trim(min_salary), {DECIMAL_SQL_LITERAL})
+              THEN CAST(trim(min_salary) AS DOUBLE) END AS min_salary_d,
          CASE WHEN company_id = floor(company_id) THEN CAST(company_id AS BIGINT) END AS company_id,
-         CASE WHEN regexp_full_match(trim(listed_time), {_DECIMAL})
+         CASE WHEN regexp_full_match(trim(listed_time), {DECIMAL_SQL_LITERAL})
               THEN floor(CAST(trim(listed_time) AS DOUBLE)) END AS listed_ms,
-         CASE WHEN regexp_full_match(trim(views), {_DECIMAL})
+         CASE WHEN regexp_full_match(trim(views), {DECIMAL_SQL_LITERAL})
               THEN trunc(CAST(trim(views) AS DOUBLE)) END AS views_n,
-         CASE WHEN regexp_full_match(trim(applies), {_DECIMAL})
+         CASE WHEN regexp_full_match(trim(applies), {DECIMAL_SQL_LITERAL})
               THEN trunc(CAST(trim(applies) AS DOUBLE)) END AS applies_n
   FROM postings
 ),
@@ -193,7 +199,8 @@ ranked AS (
   FROM typed
 ),
 strict AS (
-  SELECT job_id, title, work_type, company_id,
+  SELECT job_id, title, work_type, company_id, location, pay_period, currency, remote_flag,
+         max_salary_d, med_salary_d, min_salary_d,
          CAST(floor(listed_ms / 1000) AS BIGINT) AS listed_s
   FROM ranked
   WHERE rn = 1 AND job_id IS NOT NULL AND title IS NOT NULL AND company_id IS NOT NULL

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelens.functions.parsing import DECIMAL_SQL_LITERAL
 from hirelens.operators import cleaning, enrich, profiling
 from hirelens.plans.cleaning import lenient_postings, lenient_side_tables, strict_postings
+from hirelens.schemas import POSTING_COLUMNS
 from hirelens.session import output_path
 from hirelens.sources.tables import read_table, read_tables
 
@@ -84,3 +86,83 @@ def profile_first_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> Dat
     """Statistics of the ``n`` strict-cleaned postings with the lowest job ids."""
     head = profiling.first_rows(strict_postings(spark, data_dir), "job_id", n)
     return profiling.column_stats(head, PROFILE_COLUMNS, count_name="count")
+
+
+# Reference SQL (DuckDB dialect) for the model input and wide-table figures,
+# used by the tests. Lenient cleaning: whole-number salaries (0 when missing),
+# defaults for location and currency, recoded pay period, then distinct rows.
+
+
+def _salary_int(c: str) -> str:
+    return (
+        f"coalesce(TRY_CAST(trunc(CASE WHEN regexp_full_match(trim({c}), {DECIMAL_SQL_LITERAL}) "
+        f"THEN CAST(trim({c}) AS DOUBLE) END) AS INTEGER), 0) AS {c}"
+    )
+
+
+def _millis_ts(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({c}), {DECIMAL_SQL_LITERAL}) "
+        f"THEN make_timestamp(CAST(trunc(CAST(trim({c}) AS DOUBLE)) AS BIGINT) * 1000) END AS {c}"
+    )
+
+
+def lenient_postings_reference_cte(raw_times: bool, raw_work_type: bool) -> str:
+    cols = []
+    for c in POSTING_COLUMNS:
+        if c in ("max_salary", "med_salary", "min_salary"):
+            cols.append(_salary_int(c))
+        elif c == "location":
+            cols.append("coalesce(location, 'Unknown') AS location")
+        elif c == "currency":
+            cols.append("coalesce(currency, 'USD') AS currency")
+        elif c == "pay_period":
+            cols.append("CASE pay_period WHEN 'HOURLY' THEN 'hourly' WHEN 'YEARLY' THEN 'yearly' "
+                        "ELSE pay_period END AS pay_period")
+        elif c == "company_id":
+            cols.append("CASE WHEN company_id = floor(company_id) THEN CAST(company_id AS BIGINT) END "
+                        "AS company_id")
+        elif c in ("listed_time", "expiry", "closed_time") and not raw_times:
+            cols.append(_millis_ts(c))
+        elif c == "work_type" and not raw_work_type:
+            cols.append("replace(work_type, '_', ' ') AS work_type")
+        else:
+            cols.append(c)
+    return "lenient AS (SELECT DISTINCT " + ", ".join(cols) + " FROM postings)"
+
+
+MODEL_ROWS_REFERENCE_CTE = (
+    lenient_postings_reference_cte(raw_times=True, raw_work_type=True)
+    + """,
+bridge AS (
+  SELECT ji.job_id, i.industry_name
+  FROM job_industries ji LEFT JOIN industries i ON ji.industry_id = i.industry_id
+),
+model_rows AS (
+  SELECT l.job_id,
+         coalesce(CAST(s.med_salary AS DOUBLE), 0.0) AS salaries_med_salary,
+         l.location,
+         coalesce(b.industry_name, 'Unknown') AS job_industry_name,
+         coalesce(l.work_type, 'Unknown') AS work_type,
+         coalesce(l.remote_allowed, 'Unknown') AS remote_allowed,
+         CAST(coalesce(e.employee_count, 0) AS INTEGER) AS company_employee_count,
+         CAST(coalesce(e.follower_count, 0) AS INTEGER) AS company_follower_count
+  FROM lenient l
+  LEFT JOIN salaries s ON l.job_id = s.job_id
+  LEFT JOIN bridge b ON l.job_id = b.job_id
+  LEFT JOIN employee_counts e ON l.company_id = CAST(e.company_id AS BIGINT)
+)
+"""
+)
+
+MODEL_INPUT_REFERENCE_SQL = f"""
+WITH {MODEL_ROWS_REFERENCE_CTE}
+SELECT salaries_med_salary, location, job_industry_name, work_type, remote_allowed,
+       company_employee_count, company_follower_count
+FROM model_rows
+"""
+
+CLEAN_POSTINGS_LENIENT_REFERENCE_SQL = (
+    "WITH " + lenient_postings_reference_cte(raw_times=False, raw_work_type=False)
+    + " SELECT * FROM lenient"
+)
