@@ -26,7 +26,7 @@ from hirelens.functions.parsing import (
     truncate_to_int,
     whole_number_id,
 )
-from hirelens.schemas import POSTING_COLUMNS
+from hirelens.schemas import LAYOUT_KEYS, POSTING_COLUMNS
 
 SALARY_TEXT_COLUMNS = ["max_salary", "med_salary", "min_salary"]
 
@@ -51,6 +51,18 @@ REQUIRED_JOB_FIELDS = ["job_id", "title", "company_id", "description"]
 REDEDUPLICATED_AFTER_FILL = {"skills", "industries"}
 
 
+def distinct_rows(df: DataFrame, key: str | None) -> DataFrame:
+    """Rows equal in every column collapsed to one.
+
+    Equal rows share their key, so hash-partitioning on the key satisfies the
+    de-duplication; the joins on that key that follow reuse the same
+    partitioning instead of exchanging the rows again.
+    """
+    if key is None:
+        return df.dropDuplicates()
+    return df.repartition(key).dropDuplicates()
+
+
 def with_bigint_company_id(df: DataFrame) -> DataFrame:
     """Turn an integral double ``company_id`` into bigint, if the column exists."""
     if "company_id" in df.columns:
@@ -86,12 +98,12 @@ def clean_postings_lenient(postings: DataFrame, keep_raw_times: bool = False,
             rewrites[c] = epoch_millis_to_timestamp(c)
     if not keep_work_type:
         rewrites["work_type"] = normalize_work_type("work_type")
-    return postings.select(*POSTING_COLUMNS).withColumns(rewrites).dropDuplicates()
+    return distinct_rows(postings.select(*POSTING_COLUMNS).withColumns(rewrites), "job_id")
 
 
 def clean_side_table(name: str, df: DataFrame) -> DataFrame:
     """Lenient cleaning of one side table: de-duplicate, then fill defaults."""
-    out = with_bigint_company_id(df).dropDuplicates()
+    out = distinct_rows(with_bigint_company_id(df), LAYOUT_KEYS.get(name))
     if name == "salaries":
         out = out.withColumns(
             {c: truncate_to_int(F.col(c)) for c in SALARY_TEXT_COLUMNS}

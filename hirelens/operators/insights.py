@@ -148,20 +148,25 @@ def industry_names(job_industries: DataFrame, industries: DataFrame,
 def industry_growth(jobs_by_month: DataFrame, names: DataFrame) -> DataFrame:
     """Monthly postings per industry with month-over-month growth, gap-free.
 
-    Months run from the first to the last month of any counted job. The month
-    range is read as two scalar subqueries and expanded per industry, so the
-    filling needs no join between industries and months.
+    Months run from the first to the last month of any counted job. The range
+    is a window over the aggregated rows (industries x months, bounded by the
+    time span, not by the postings) and is expanded per industry, so filling
+    the gaps needs no join between industries and months.
     """
     per = (
         jobs_by_month.join(names, "job_id", "inner")
         .groupBy("job_industry_name", "month")
         .agg(F.count(F.lit(1)).alias("postings"))
     )
-    first = per.select(F.min("month")).scalar()
-    last = per.select(F.max("month")).scalar()
-    grid = per.select("job_industry_name").distinct().select(
+    everything = Window.partitionBy()
+    spans = per.select(
         "job_industry_name",
-        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        F.min("month").over(everything).alias("_first"),
+        F.max("month").over(everything).alias("_last"),
+    ).distinct()
+    grid = spans.select(
+        "job_industry_name",
+        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
     filled = grid.join(per, ["job_industry_name", "month"], "left").withColumn(
         "postings", F.coalesce("postings", F.lit(0)).cast("bigint")
@@ -259,3 +264,65 @@ def company_profiles(companies: DataFrame, company_industries: DataFrame,
             F.coalesce("specialities", empty).alias("specialities"),
         )
     )
+
+
+def salary_by_experience(yearly: DataFrame, postings: DataFrame) -> DataFrame:
+    """Yearly salary count, min, mean and max per experience level and work type."""
+    levels = postings.select(
+        "job_id",
+        F.coalesce("formatted_experience_level", F.lit("Unknown")).alias("experience_level"),
+        "work_type",
+    )
+    paid = yearly.filter(F.col("yearly_salary").isNotNull()).select("job_id", "yearly_salary")
+    return paid.join(levels, "job_id", "inner").groupBy("experience_level", "work_type").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.min("yearly_salary").alias("min_salary"),
+        F.avg("yearly_salary").alias("avg_salary"),
+        F.max("yearly_salary").alias("max_salary"),
+    )
+
+
+def benefit_prevalence(jobs: DataFrame, benefits: DataFrame, yearly: DataFrame) -> DataFrame:
+    """Per benefit type: jobs offering it, their share of all jobs, and the mean
+    yearly salary of salaried jobs with and without it.
+
+    Totals over all jobs are scalar subqueries (one number each), so the
+    per-type rows need no join with a totals table.
+    """
+    paid = yearly.filter(F.col("yearly_salary").isNotNull()).select("job_id", "yearly_salary")
+    offered = (
+        benefits.filter(F.col("type").isNotNull()).select("job_id", "type").distinct()
+        .join(jobs.select("job_id"), "job_id", "inner")
+    )
+    per_type = offered.join(paid, "job_id", "left").groupBy("type").agg(
+        F.count(F.lit(1)).alias("jobs"),
+        F.count("yearly_salary").alias("_paid_n"),
+        F.sum("yearly_salary").alias("_paid_sum"),
+    )
+    all_jobs = jobs.select(F.count(F.lit(1))).scalar()
+    paid_totals = paid.join(jobs.select("job_id"), "job_id", "inner")
+    paid_n = paid_totals.select(F.count(F.lit(1))).scalar()
+    paid_sum = paid_totals.select(F.sum("yearly_salary")).scalar()
+    return per_type.select(
+        F.col("type").alias("benefit_type"),
+        "jobs",
+        (F.col("jobs") / all_jobs).alias("share"),
+        (F.col("_paid_sum") / F.col("_paid_n")).alias("avg_salary_with"),
+        F.when(paid_n - F.col("_paid_n") > 0,
+               (paid_sum - F.coalesce("_paid_sum", F.lit(0.0))) / (paid_n - F.col("_paid_n")))
+        .alias("avg_salary_without"),
+    )
+
+
+def application_funnel(postings: DataFrame) -> DataFrame:
+    """Views, applies and apply rate per company and listing month."""
+    return (
+        postings.filter(F.col("company_id").isNotNull() & F.col("listed_time").isNotNull())
+        .groupBy("company_id", utc_month("listed_time").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("postings"),
+            F.sum("views").cast("bigint").alias("views"),
+            F.sum("applies").cast("bigint").alias("applies"),
+        )
+        .withColumn("apply_rate", F.when(F.col("views") > 0, F.col("applies") / F.col("views")))
+    )

@@ -117,6 +117,23 @@ def company_profile_current(spark: SparkSession, data_dir: str,
     return table.current()
 
 
+def salary_by_experience_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly salary ranges per experience level and work type."""
+    return insights.salary_by_experience(_yearly(spark, data_dir), strict_postings(spark, data_dir))
+
+
+def benefit_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each benefit is among jobs, and salaries with and without it."""
+    jobs = strict_postings(spark, data_dir)
+    return insights.benefit_prevalence(jobs, read_table(spark, data_dir, "benefits"),
+                                       _yearly(spark, data_dir))
+
+
+def application_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, applies and apply rate per company and month."""
+    return insights.application_funnel(strict_postings(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) for the insight queries, used by the tests.
 _MONTH_OF_SECONDS = "CAST(date_trunc('month', make_timestamp({s} * 1000000)) AS DATE)"
 _PERIOD_FACTOR = (
@@ -211,3 +228,40 @@ SELECT month, count(*) AS postings, count(*) FILTER (WHERE remote) AS remote_pos
        count(*) FILTER (WHERE remote) / count(*) AS remote_share
 FROM months GROUP BY month
 """
+
+SALARY_BY_EXPERIENCE_LEVEL_REFERENCE_SQL = f"""
+WITH {YEARLY_REFERENCE_CTE}
+SELECT coalesce(s.formatted_experience_level, 'Unknown') AS experience_level, s.work_type,
+       count(*) AS postings, min(y.yearly_salary) AS min_salary,
+       avg(y.yearly_salary) AS avg_salary, max(y.yearly_salary) AS max_salary
+FROM yearly y JOIN strict s ON y.job_id = s.job_id
+WHERE y.yearly_salary IS NOT NULL
+GROUP BY 1, 2
+"""
+
+APPLICATION_FUNNEL_REFERENCE_SQL = f"""
+WITH {STRICT_LISTINGS_REFERENCE_CTE}
+SELECT company_id, {_MONTH_OF_SECONDS.format(s="listed_s")} AS month, count(*) AS postings,
+       CAST(sum(views_n) AS BIGINT) AS views, CAST(sum(applies_n) AS BIGINT) AS applies,
+       CASE WHEN sum(views_n) > 0 THEN sum(applies_n) / sum(views_n) END AS apply_rate
+FROM strict WHERE listed_s IS NOT NULL GROUP BY 1, 2
+"""
+
+BENEFIT_PREVALENCE_REFERENCE_SQL = f"""
+WITH {YEARLY_REFERENCE_CTE},
+offered AS (
+  SELECT DISTINCT b.job_id, b.type FROM benefits b JOIN strict s ON b.job_id = s.job_id
+  WHERE b.type IS NOT NULL
+),
+paid AS (SELECT job_id, yearly_salary FROM yearly WHERE yearly_salary IS NOT NULL),
+per_type AS (
+  SELECT o.type, count(*) AS jobs, count(p.yearly_salary) AS paid_n, sum(p.yearly_salary) AS paid_sum
+  FROM offered o LEFT JOIN paid p ON o.job_id = p.job_id GROUP BY o.type
+)
+SELECT type AS benefit_type, jobs, jobs / (SELECT count(*) FROM strict) AS share,
+       paid_sum / paid_n AS avg_salary_with,
+       CASE WHEN (SELECT count(*) FROM paid) - paid_n > 0
+            THEN ((SELECT sum(yearly_salary) FROM paid) - coalesce(paid_sum, 0))
+                 / ((SELECT count(*) FROM paid) - paid_n) END AS avg_salary_without
+FROM per_type
+"""

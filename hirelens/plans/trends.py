@@ -176,6 +176,7 @@ def l_diversity_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 12
 STRICT_LISTINGS_REFERENCE_CTE = f"""
 typed AS (
   SELECT job_id, title, description, work_type, location, pay_period, currency,
+         formatted_experience_level,
          coalesce(lower(remote_allowed) = 'true', false) AS remote_flag,
          CASE WHEN regexp_full_match(trim(max_salary), {DECIMAL_SQL_LITERAL})
               THEN CAST(trim(max_salary) AS DOUBLE) END AS max_salary_d,
@@ -200,7 +201,7 @@ ranked AS (
 ),
 strict AS (
   SELECT job_id, title, work_type, company_id, location, pay_period, currency, remote_flag,
-         max_salary_d, med_salary_d, min_salary_d,
+         max_salary_d, med_salary_d, min_salary_d, views_n, applies_n, formatted_experience_level,
          CAST(floor(listed_ms / 1000) AS BIGINT) AS listed_s
   FROM ranked
   WHERE rn = 1 AND job_id IS NOT NULL AND title IS NOT NULL AND company_id IS NOT NULL
