@@ -148,25 +148,21 @@ def industry_names(job_industries: DataFrame, industries: DataFrame,
 def industry_growth(jobs_by_month: DataFrame, names: DataFrame) -> DataFrame:
     """Monthly postings per industry with month-over-month growth, gap-free.
 
-    Months run from the first to the last month of any counted job. The range
-    is a window over the aggregated rows (industries x months, bounded by the
-    time span, not by the postings) and is expanded per industry, so filling
-    the gaps needs no join between industries and months.
+    Months run from the first to the last month of any job in
+    ``jobs_by_month`` (two scalar aggregates); every industry with a posting
+    gets each month of that range, so gaps are filled by expanding the range
+    per industry rather than by joining industries with months.
     """
     per = (
         jobs_by_month.join(names, "job_id", "inner")
         .groupBy("job_industry_name", "month")
         .agg(F.count(F.lit(1)).alias("postings"))
     )
-    everything = Window.partitionBy()
-    spans = per.select(
+    first = jobs_by_month.select(F.min("month")).scalar()
+    last = jobs_by_month.select(F.max("month")).scalar()
+    grid = per.select("job_industry_name").distinct().select(
         "job_industry_name",
-        F.min("month").over(everything).alias("_first"),
-        F.max("month").over(everything).alias("_last"),
-    ).distinct()
-    grid = spans.select(
-        "job_industry_name",
-        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
     filled = grid.join(per, ["job_industry_name", "month"], "left").withColumn(
         "postings", F.coalesce("postings", F.lit(0)).cast("bigint")

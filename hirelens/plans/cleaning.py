@@ -155,7 +155,7 @@ def co_located_layout(spark: SparkSession, data_dir: str, num_buckets: int | Non
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     root = output_path(spark, data_dir, "layout")
     db = database or "hirelens_layout_" + root.rsplit("/", 2)[-2]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/_database'")
     tables = lenient_side_tables(spark, data_dir)
     tables["postings"] = lenient_postings(spark, data_dir)
     sort_keys = {

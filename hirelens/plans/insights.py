@@ -265,3 +265,41 @@ SELECT type AS benefit_type, jobs, jobs / (SELECT count(*) FROM strict) AS share
                  / ((SELECT count(*) FROM paid) - paid_n) END AS avg_salary_without
 FROM per_type
 """
+
+INDUSTRY_GROWTH_REFERENCE_SQL = f"""
+WITH ranked AS (
+  SELECT job_id, listed_time,
+         row_number() OVER (PARTITION BY job_id ORDER BY
+           CASE WHEN regexp_full_match(trim(listed_time), {DECIMAL_SQL_LITERAL})
+                THEN CAST(trim(listed_time) AS DOUBLE) END DESC NULLS LAST,
+           CASE WHEN regexp_full_match(trim(views), {DECIMAL_SQL_LITERAL})
+                THEN CAST(trim(views) AS DOUBLE) END DESC NULLS LAST) AS rn
+  FROM postings WHERE job_id IS NOT NULL
+),
+jm AS (
+  SELECT job_id,
+         {_MONTH_OF_SECONDS.format(s="CAST(floor(trunc(CAST(trim(listed_time) AS DOUBLE)) / 1000) AS BIGINT)")}
+           AS month
+  FROM ranked WHERE rn = 1 AND regexp_full_match(trim(listed_time), {DECIMAL_SQL_LITERAL})
+),
+names AS (
+  SELECT DISTINCT ji.job_id, coalesce(i.industry_name, 'Unknown') AS name
+  FROM job_industries ji JOIN industries i ON ji.industry_id = i.industry_id
+),
+per AS (SELECT n.name, j.month, count(*) AS postings FROM jm j JOIN names n ON j.job_id = n.job_id
+        GROUP BY 1, 2),
+bounds AS (SELECT CAST(min(month) AS TIMESTAMP) AS lo, CAST(max(month) AS TIMESTAMP) AS hi FROM jm),
+grid AS (
+  SELECT DISTINCT p.name, CAST(g.m AS DATE) AS month
+  FROM (SELECT DISTINCT name FROM per) p, bounds b,
+       generate_series(b.lo, b.hi, INTERVAL 1 MONTH) AS g(m)
+),
+filled AS (
+  SELECT g.name, g.month, coalesce(per.postings, 0) AS postings
+  FROM grid g LEFT JOIN per ON g.name = per.name AND g.month = per.month
+)
+SELECT name AS job_industry_name, month, postings,
+       CASE WHEN lag(postings) OVER w <> 0
+            THEN (postings - lag(postings) OVER w) / lag(postings) OVER w END AS growth
+FROM filled WINDOW w AS (PARTITION BY name ORDER BY month)
+"""

@@ -72,7 +72,7 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.db = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.location}/_database'")
         self._create(self.LEDGER,
                      "table_name string, loaded_rows bigint, rejected_rows bigint, batch_id string",
                      "batch_id")
