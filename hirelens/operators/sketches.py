@@ -20,11 +20,8 @@ from __future__ import annotations
 
 from collections import deque
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from hirelens.functions.hashing import bloom_positions
 
@@ -108,20 +105,53 @@ def dgim_window_estimate(n: int, expired: int, r: int = 2) -> tuple[int, int]:
     return sum(held) - held[-1] // 2, len(held)
 
 
-@pandas_udf(
-    StructType([StructField("estimate", LongType()), StructField("buckets", IntegerType())])
-)
-def _dgim_udf(n: pd.Series, expired: pd.Series, r: pd.Series) -> pd.DataFrame:
-    out = [dgim_window_estimate(int(a), int(b), int(c)) for a, b, c in zip(n, expired, r)]
-    return pd.DataFrame(out, columns=["estimate", "buckets"])
-
-
 def dgim_estimate(n: Column, expired: Column, r: int) -> Column:
-    """Column form of :func:`dgim_window_estimate` (struct of estimate, buckets).
+    """Column form of :func:`dgim_window_estimate`: struct of estimate and buckets.
 
-    It runs once per key over two counts, never per event.
+    Built from native expressions, evaluated once per key over two counts: the
+    top size ``2^k`` comes from the bit length of ``(n + r - 1) / r``, the
+    bucket counts from the bits of the remainder, and an ``aggregate`` walks
+    the at most ``r * (k + 1)`` sizes from newest to oldest, holding each bucket
+    whose newer buckets sum to less than the unexpired count.
     """
-    return _dgim_udf(n, expired, F.lit(r))
+    scaled = F.floor((n + F.lit(r - 1)) / F.lit(r)).cast("bigint")
+    k = (F.length(F.conv(scaled.cast("string"), 10, 2)) - 1).cast("int")
+    pow_k = F.pow(F.lit(2), k).cast("bigint")
+    rest = n - F.lit(r - 1) * (pow_k - 1)
+    top = F.floor(rest / pow_k).cast("int")
+    bits = rest - top * pow_k
+    lower = F.flatten(F.transform(
+        F.sequence(F.lit(0), k - 1),
+        lambda i: F.array_repeat(
+            F.pow(F.lit(2), i).cast("bigint"),
+            F.lit(r - 1) + F.pmod(F.floor(bits / F.pow(F.lit(2), i)), F.lit(2)).cast("int"),
+        ),
+    ))
+    sizes = F.when(k > 0, F.concat(lower, F.array_repeat(pow_k, top))).otherwise(
+        F.array_repeat(pow_k, top)
+    )
+    live = n - expired
+    start = F.struct(
+        F.lit(0).cast("bigint").alias("before"), F.lit(0).cast("bigint").alias("held"),
+        F.lit(0).alias("count"), F.lit(0).cast("bigint").alias("last"),
+    )
+
+    def step(acc, size):
+        keep = acc["before"] < live
+        return F.struct(
+            (acc["before"] + size).alias("before"),
+            F.when(keep, acc["held"] + size).otherwise(acc["held"]).alias("held"),
+            F.when(keep, acc["count"] + 1).otherwise(acc["count"]).alias("count"),
+            F.when(keep, size).otherwise(acc["last"]).alias("last"),
+        )
+
+    walked = F.aggregate(sizes, start, step)
+    empty = (n <= 0) | (live <= 0)
+    return F.struct(
+        F.when(empty, F.lit(0).cast("bigint"))
+        .otherwise(walked["held"] - F.floor(walked["last"] / 2).cast("bigint")).alias("estimate"),
+        F.when(empty, F.lit(0)).otherwise(walked["count"]).alias("buckets"),
+    )
 
 
 def dgim_counts(timeline: DataFrame, keys: list[str], as_of: int, window: int, r: int) -> DataFrame:

@@ -123,3 +123,18 @@ def test_l_diversity_sketch_close_to_exact(spark, mid_dir):
         got = approx[(r.location, r.job_industry_name)]
         assert got.rows == r.n
         assert abs(got.diversity_estimate - r.d) <= 2
+
+
+def test_native_estimate_matches_closed_form(spark):
+    rng = random.Random(3)
+    cases = [(0, 0, 2), (1, 0, 2), (6, 0, 2), (6, 6, 2), (2**20, 5, 2)]
+    cases += [(n, rng.randrange(0, n + 1), r)
+              for r in (2, 3, 4) for n in [rng.randrange(1, 5000) for _ in range(60)]]
+    df = spark.createDataFrame(cases, "n long, expired long, r int")
+    for r in (2, 3, 4):
+        part = df.filter(F.col("r") == r)
+        got = part.select("n", "expired",
+                          sketches.dgim_estimate(F.col("n"), F.col("expired"), r).alias("e")).collect()
+        for row in got:
+            want = sketches.dgim_window_estimate(row.n, row.expired, r)
+            assert (row.e.estimate, row.e.buckets) == want, (row.n, row.expired, r)
