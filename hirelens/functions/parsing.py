@@ -53,6 +53,25 @@ def epoch_millis_to_timestamp(c: str | Column) -> Column:
     return F.when(whole.between(_MIN_MILLIS, _MAX_MILLIS), F.timestamp_millis(whole))
 
 
+def parse_time(c: str | Column, unit: str = "millis") -> Column:
+    """A time column to a UTC timestamp; failures give NULL.
+
+    ``unit`` says how the feed writes times: ``"millis"`` or ``"seconds"``
+    since the epoch as decimal text, or ``"text"`` for timestamp strings such
+    as ``2024-04-17 23:45:08``.
+    """
+    if unit == "millis":
+        return epoch_millis_to_timestamp(c)
+    if unit == "seconds":
+        whole = parse_decimal(c).try_cast("bigint")
+        return F.when(
+            whole.between(_MIN_MILLIS // 1000, _MAX_MILLIS // 1000), F.timestamp_seconds(whole)
+        )
+    if unit == "text":
+        return F.try_to_timestamp(F.trim(_col(c)))
+    raise ValueError(f"unknown time unit {unit!r}")
+
+
 def epoch_millis_number(c: str | Column) -> Column:
     """Epoch milliseconds text as a double for ordering; unparsable gives NULL."""
     return parse_decimal(c)

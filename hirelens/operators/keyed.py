@@ -43,7 +43,7 @@ class AppendLog:
         """Store one batch; writing the same batch id again replaces it."""
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
-    def read(self, schema=None, keep_batch: bool = False) -> DataFrame | None:
+    def read(self, keep_batch: bool = False) -> DataFrame | None:
         """All stored batches, or None if nothing has been written.
 
         With ``keep_batch`` the batch id stays as column ``batch``."""
@@ -52,8 +52,6 @@ class AppendLog:
             df = reader.option("basePath", self.path).parquet(f"{self.path}/batch=*")
         except AnalysisException:
             return None
-        if schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         if keep_batch:
             return df
         return df.drop("batch") if "batch" in df.columns else df

@@ -85,8 +85,13 @@ def trend_windows(timeline: DataFrame, skill: str, windows: list[int], as_of: in
     return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def emerging(timeline: DataFrame, short_days: int, long_days: int, as_of: int) -> DataFrame:
-    """Skills whose recent count, scaled by long/short, outgrows their history."""
+def emerging(timeline: DataFrame, short_days: int, long_days: int, as_of: int,
+             include_new: bool = False) -> DataFrame:
+    """Skills whose recent count, scaled by long/short, outgrows their history.
+
+    A skill needs events in both periods; with ``include_new`` skills with
+    recent events and no history are kept too, with a NULL ratio.
+    """
     recent_from = as_of - short_days * DAY
     history_from = as_of - long_days * DAY
     counts = since(timeline, history_from).groupBy("skill_abr").agg(
@@ -94,13 +99,17 @@ def emerging(timeline: DataFrame, short_days: int, long_days: int, as_of: int) -
         F.count_if(F.col("ts") < F.lit(recent_from)).alias("historical_count"),
     )
     scale = float(long_days) / float(short_days)
+    keep = F.col("recent_count") > 0
+    if not include_new:
+        keep = keep & (F.col("historical_count") > 0)
     return (
-        counts.filter((F.col("recent_count") > 0) & (F.col("historical_count") > 0))
+        counts.filter(keep)
         .withColumn(
             "growth_ratio",
-            F.col("recent_count") * F.lit(scale) / F.col("historical_count"),
+            F.when(F.col("historical_count") > 0,
+                   F.col("recent_count") * F.lit(scale) / F.col("historical_count")),
         )
-        .orderBy(F.col("growth_ratio").desc(), F.col("skill_abr").asc())
+        .orderBy(F.col("growth_ratio").desc_nulls_first(), F.col("skill_abr").asc())
     )
 
 

@@ -50,9 +50,11 @@ def skill_trend_windows(spark: SparkSession, data_dir: str, skill: str = "IT",
 
 
 def emerging_skills(spark: SparkSession, data_dir: str, short_window: int = 7,
-                    long_window: int = 90, as_of: datetime | int | None = None) -> DataFrame:
+                    long_window: int = 90, as_of: datetime | int | None = None,
+                    include_new: bool = False) -> DataFrame:
     when = trends.epoch_seconds(as_of or trends.DEFAULT_AS_OF)
-    return trends.emerging(timeline(spark, data_dir), short_window, long_window, when)
+    return trends.emerging(timeline(spark, data_dir), short_window, long_window, when,
+                           include_new=include_new)
 
 
 def skill_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:

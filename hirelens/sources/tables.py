@@ -7,7 +7,6 @@ merging runs, and Catalyst can push filters and column pruning into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hirelens.schemas import RAW_SCHEMAS
 
@@ -24,15 +23,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Read several raw tables, keyed by name."""
     return {name: read_table(spark, data_dir, name) for name in names}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unchanged and left to the planner (sort-merge, or a broadcast chosen by
-    adaptive execution from runtime sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -84,3 +84,18 @@ def test_unit_interval_matches_python(spark):
     want = [int(hashlib.md5(f"1234:{k}".encode()).hexdigest()[:16], 16) / 2**64
             for k in (3000009790, 7)]
     assert got == want
+
+
+def test_parse_time_units(spark):
+    df = spark.createDataFrame(
+        [("1713397508000.0", "1713397508", "2024-04-17 23:45:08"), ("x", "y", "not a time")],
+        "ms string, s string, t string",
+    )
+    fmt = "yyyy-MM-dd HH:mm:ss"
+    got = df.select(
+        F.date_format(parsing.parse_time("ms", "millis"), fmt),
+        F.date_format(parsing.parse_time("s", "seconds"), fmt),
+        parsing.parse_time("t", "text").isNotNull(),
+    ).collect()
+    assert tuple(got[0])[:2] == ("2024-04-17 23:45:08", "2024-04-17 23:45:08") and got[0][2]
+    assert tuple(got[1]) == (None, None, False)
