@@ -63,11 +63,17 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+# Version of what the jobs store (keyed logs, stream state and sinks). A release
+# that changes a stored layout raises it, so jobs start in a fresh location
+# instead of resuming from state they cannot read.
+STORAGE_LAYOUT = "layout-2"
+
+
 def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A stable output location for a job over the tables in ``data_dir``.
 
-    The location depends only on the input folder and the job, so a re-run
-    replaces its own output instead of adding to it.
+    The location depends only on the input folder, the job and the storage
+    layout, so a re-run replaces its own output instead of adding to it.
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
-    return "/".join([shared_dir(spark), "hirelens", tag, *parts])
+    return "/".join([shared_dir(spark), "hirelens", STORAGE_LAYOUT, tag, *parts])
