@@ -303,3 +303,58 @@ SELECT name AS job_industry_name, month, postings,
             THEN (postings - lag(postings) OVER w) / lag(postings) OVER w END AS growth
 FROM filled WINDOW w AS (PARTITION BY name ORDER BY month)
 """
+
+SALARY_TREND_MONTHLY_REFERENCE_SQL = f"""
+WITH {YEARLY_REFERENCE_CTE},
+names AS (
+  SELECT DISTINCT ji.job_id, coalesce(i.industry_name, 'Unknown') AS job_industry_name
+  FROM job_industries ji LEFT JOIN industries i ON ji.industry_id = i.industry_id
+)
+SELECT coalesce(n.job_industry_name, 'Unknown') AS job_industry_name,
+       {_MONTH_OF_SECONDS.format(s="s.listed_s")} AS month,
+       count(*) AS postings, avg(y.yearly_salary) AS avg_yearly_salary
+FROM yearly y JOIN strict s ON y.job_id = s.job_id
+LEFT JOIN names n ON y.job_id = n.job_id
+WHERE y.yearly_salary IS NOT NULL AND s.listed_s IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SKILL_SALARY_CORRELATION_REFERENCE_SQL = f"""
+WITH per_skill AS ({SKILL_SALARY_REFERENCE_SQL})
+SELECT count(*) AS skills,
+       CASE WHEN count(*) >= 2 AND var_pop(jobs) > 0 AND var_pop(avg_yearly_salary) > 0
+            THEN corr(jobs, avg_yearly_salary) END AS pearson_r
+FROM per_skill
+"""
+
+
+def _pair_sql(name_a: str, col_a: str, name_b: str, col_b: str) -> str:
+    return (
+        f"SELECT '{name_a}' AS var_a, '{name_b}' AS var_b, count(*) AS n, "
+        f"CASE WHEN count(*) >= 2 AND var_pop({col_a}) > 0 AND var_pop({col_b}) > 0 "
+        f"THEN corr({col_a}, {col_b}) END AS r FROM joined"
+    )
+
+
+COMPANY_CORRELATION_REFERENCE_SQL = f"""
+WITH sizes AS (
+  SELECT CAST(company_id AS BIGINT) AS company_id,
+         max(CASE WHEN regexp_full_match(trim(company_size), {DECIMAL_SQL_LITERAL})
+                  THEN CAST(trim(company_size) AS DOUBLE) END) AS size
+  FROM companies GROUP BY 1
+),
+snaps AS (
+  SELECT CAST(company_id AS BIGINT) AS company_id, employee_count, follower_count,
+         row_number() OVER (PARTITION BY company_id ORDER BY time_recorded DESC) AS rn
+  FROM employee_counts
+),
+joined AS (
+  SELECT s.size, CAST(p.employee_count AS DOUBLE) AS employees,
+         CAST(p.follower_count AS DOUBLE) AS followers
+  FROM sizes s JOIN snaps p ON s.company_id = p.company_id AND p.rn = 1
+  WHERE s.size IS NOT NULL AND p.employee_count IS NOT NULL AND p.follower_count IS NOT NULL
+)
+{_pair_sql("size", "size", "employees", "employees")}
+UNION ALL {_pair_sql("size", "size", "followers", "followers")}
+UNION ALL {_pair_sql("employees", "employees", "followers", "followers")}
+"""

@@ -92,3 +92,54 @@ def skill_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: int = S
     finally:
         vectors.unpersist()
     return saved.select("job_id", "cluster")
+
+
+# Reference SQL (DuckDB dialect) for the similarity queries, used by the tests.
+SKILL_NAMES_REFERENCE_CTE = """
+names AS (
+  SELECT DISTINCT js.job_id, s.skill_name
+  FROM job_skills js JOIN skills s ON js.skill_abr = s.skill_abr
+  WHERE s.skill_name IS NOT NULL
+),
+vocab AS (
+  SELECT skill_name, CAST(row_number() OVER (ORDER BY skill_name) - 1 AS INTEGER) AS idx
+  FROM (SELECT DISTINCT skill_name FROM names)
+)
+"""
+
+SKILL_VOCABULARY_VECTORS_REFERENCE_SQL = f"""
+WITH {SKILL_NAMES_REFERENCE_CTE}
+SELECT n.job_id, list(v.idx ORDER BY v.idx) AS skill_indices,
+       list(n.skill_name ORDER BY v.idx) AS skill_names,
+       (SELECT CAST(count(*) AS INTEGER) FROM vocab) AS vocab_size
+FROM names n JOIN vocab v ON n.skill_name = v.skill_name
+GROUP BY n.job_id
+"""
+
+SKILL_COOCCURRENCE_REFERENCE_SQL = f"""
+WITH {SKILL_NAMES_REFERENCE_CTE},
+single AS (SELECT skill_name, count(*) AS jobs FROM names GROUP BY skill_name),
+pairs AS (
+  SELECT a.skill_name AS skill_a, b.skill_name AS skill_b, count(*) AS jobs_both
+  FROM names a JOIN names b ON a.job_id = b.job_id AND a.skill_name < b.skill_name
+  GROUP BY 1, 2
+)
+SELECT p.skill_a, p.skill_b, p.jobs_both, sa.jobs AS jobs_a, sb.jobs AS jobs_b,
+       p.jobs_both / (sa.jobs + sb.jobs - p.jobs_both) AS jaccard
+FROM pairs p JOIN single sa ON p.skill_a = sa.skill_name JOIN single sb ON p.skill_b = sb.skill_name
+"""
+
+EXACT_SIMILAR_JOBS_REFERENCE_SQL = f"""
+WITH {SKILL_NAMES_REFERENCE_CTE},
+known AS (
+  SELECT list(skill_name ORDER BY skill_name) AS q FROM vocab
+  WHERE skill_name IN ('Information Technology', 'Management')
+),
+sets AS (SELECT job_id, list(skill_name ORDER BY skill_name) AS skill_names FROM names GROUP BY job_id)
+SELECT job_id, skill_names,
+       1 - len(list_intersect(skill_names, q)) / len(list_distinct(list_concat(skill_names, q)))
+         AS distance
+FROM sets, known
+ORDER BY distance, job_id
+LIMIT 5
+"""

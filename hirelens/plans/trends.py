@@ -204,6 +204,7 @@ ranked AS (
 strict AS (
   SELECT job_id, title, work_type, company_id, location, pay_period, currency, remote_flag,
          max_salary_d, med_salary_d, min_salary_d, views_n, applies_n, formatted_experience_level,
+         listed_ms,
          CAST(floor(listed_ms / 1000) AS BIGINT) AS listed_s
   FROM ranked
   WHERE rn = 1 AND job_id IS NOT NULL AND title IS NOT NULL AND company_id IS NOT NULL
@@ -313,3 +314,10 @@ GROUP BY probe
 UNION ALL
 SELECT NULL AS probe, false AS might_contain
 """
+
+RESERVOIR_SAMPLE_POSTINGS_REFERENCE_SQL = f"""
+WITH {STRICT_LISTINGS_REFERENCE_CTE}
+SELECT job_id, title, company_id, location,
+       make_timestamp(CAST(listed_ms AS BIGINT) * 1000) AS listed_time
+FROM strict ORDER BY md5('1234:' || job_id) LIMIT 5
+"""
