@@ -166,3 +166,86 @@ CLEAN_POSTINGS_LENIENT_REFERENCE_SQL = (
     "WITH " + lenient_postings_reference_cte(raw_times=False, raw_work_type=False)
     + " SELECT * FROM lenient"
 )
+
+
+# The wide table's rows and numeric columns (lists do not change the row count).
+WIDE_ROWS_REFERENCE_CTE = (
+    lenient_postings_reference_cte(raw_times=False, raw_work_type=False)
+    + """,
+sal AS (
+  SELECT job_id,
+         TRY_CAST(trunc(min_salary) AS INTEGER) AS salaries_min_salary,
+         TRY_CAST(trunc(max_salary) AS INTEGER) AS salaries_max_salary,
+         TRY_CAST(trunc(med_salary) AS INTEGER) AS salaries_med_salary
+  FROM (SELECT DISTINCT * FROM salaries)
+),
+ind AS (
+  SELECT DISTINCT industry_id, coalesce(industry_name, 'Unknown') AS industry_name
+  FROM (SELECT DISTINCT * FROM industries)
+),
+bridge AS (
+  SELECT ji.job_id, ind.industry_id
+  FROM (SELECT DISTINCT * FROM job_industries) ji
+  LEFT JOIN ind ON ji.industry_id = ind.industry_id
+),
+comp AS (
+  SELECT DISTINCT CASE WHEN company_id = floor(company_id) THEN CAST(company_id AS BIGINT) END
+           AS company_id, name, description, company_size, state, country, city, zip_code,
+           address, url
+  FROM companies
+),
+snap AS (
+  SELECT DISTINCT CASE WHEN company_id = floor(company_id) THEN CAST(company_id AS BIGINT) END
+           AS company_id, employee_count, follower_count, time_recorded
+  FROM employee_counts
+),
+wide AS (
+  SELECT l.job_id, l.company_id, l.max_salary, l.med_salary, l.min_salary,
+         coalesce(s.salaries_min_salary, 0) AS salaries_min_salary,
+         coalesce(s.salaries_max_salary, 0) AS salaries_max_salary,
+         coalesce(s.salaries_med_salary, 0) AS salaries_med_salary,
+         b.industry_id,
+         coalesce(e.employee_count, 0) AS company_employee_count,
+         coalesce(e.follower_count, 0) AS company_follower_count,
+         e.time_recorded
+  FROM lenient l
+  LEFT JOIN sal s ON l.job_id = s.job_id
+  LEFT JOIN bridge b ON l.job_id = b.job_id
+  LEFT JOIN comp c ON l.company_id = c.company_id
+  LEFT JOIN snap e ON l.company_id = e.company_id
+)
+"""
+)
+
+
+def _stats_sql(columns: list[str], count_name: str) -> str:
+    parts = [
+        f"SELECT '{c}' AS column_name, count({c}) AS {count_name}, avg({c}) AS mean, "
+        f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS stddev, "
+        f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM wide"
+        for c in columns
+    ]
+    return f"WITH {WIDE_ROWS_REFERENCE_CTE} " + "\nUNION ALL\n".join(parts)
+
+
+DESCRIBE_WIDE_REFERENCE_SQL = _stats_sql(WIDE_NUMERIC_COLUMNS, "n")
+SUMMARY_SELECTED_REFERENCE_SQL = _stats_sql(SUMMARY_COLUMNS, "count")
+
+SALARY_STATS_REFERENCE_SQL = f"""
+WITH {WIDE_ROWS_REFERENCE_CTE}
+SELECT avg(min_salary) AS mean_min_salary, stddev_samp(min_salary) AS stddev_min_salary,
+       min(min_salary) AS min_min_salary, max(min_salary) AS max_min_salary,
+       avg(med_salary) AS mean_med_salary, stddev_samp(med_salary) AS stddev_med_salary,
+       min(med_salary) AS min_med_salary, max(med_salary) AS max_med_salary,
+       avg(max_salary) AS mean_max_salary, stddev_samp(max_salary) AS stddev_max_salary,
+       min(max_salary) AS min_max_salary, max(max_salary) AS max_max_salary
+FROM wide
+"""
+
+HEADLINE_STATS_REFERENCE_SQL = f"""
+WITH {WIDE_ROWS_REFERENCE_CTE}
+SELECT avg(min_salary) AS mean_min_salary, max(max_salary) AS max_max_salary,
+       avg(company_employee_count) AS mean_employee_count,
+       max(company_follower_count) AS max_follower_count
+FROM wide
+"""
