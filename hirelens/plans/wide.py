@@ -249,3 +249,148 @@ SELECT avg(min_salary) AS mean_min_salary, max(max_salary) AS max_max_salary,
        max(company_follower_count) AS max_follower_count
 FROM wide
 """
+
+
+# Both wide tables in full: cleaned side tables, per-key lists and fills.
+_WIDE_PARTS_REFERENCE_CTE = """,
+c_sal AS (
+  SELECT salary_id, job_id,
+         TRY_CAST(trunc(min_salary) AS INTEGER) AS salaries_min_salary,
+         TRY_CAST(trunc(max_salary) AS INTEGER) AS salaries_max_salary,
+         TRY_CAST(trunc(med_salary) AS INTEGER) AS salaries_med_salary,
+         coalesce(pay_period, 'Unknown') AS salaries_pay_period
+  FROM (SELECT DISTINCT * FROM salaries)
+),
+c_ind AS (
+  SELECT DISTINCT industry_id, coalesce(industry_name, 'Unknown') AS industry_name
+  FROM (SELECT DISTINCT * FROM industries)
+),
+c_ji AS (SELECT DISTINCT * FROM job_industries),
+c_skills AS (
+  SELECT DISTINCT skill_abr, coalesce(skill_name, 'Unknown') AS skill_name
+  FROM (SELECT DISTINCT * FROM skills)
+),
+skill_lists AS (
+  SELECT js.job_id, list(k.skill_name ORDER BY k.skill_name) AS skills
+  FROM (SELECT DISTINCT * FROM job_skills) js JOIN c_skills k ON js.skill_abr = k.skill_abr
+  GROUP BY js.job_id
+),
+benefit_lists AS (
+  SELECT job_id, list(coalesce(type, 'Unknown') ORDER BY coalesce(type, 'Unknown')) AS benefits
+  FROM (SELECT DISTINCT * FROM benefits) GROUP BY job_id
+),
+c_comp AS (
+  SELECT DISTINCT CASE WHEN company_id = floor(company_id) THEN CAST(company_id AS BIGINT) END
+           AS company_id,
+         coalesce(name, 'Unknown') AS company_profile_name, description AS company_description,
+         company_size, coalesce(state, 'Unknown') AS company_state,
+         coalesce(country, 'Unknown') AS company_country, city AS company_city,
+         coalesce(zip_code, 'Unknown') AS company_zip_code, address, url
+  FROM companies
+),
+industry_lists AS (
+  SELECT company_id, list(industry ORDER BY industry) AS company_industries
+  FROM (SELECT DISTINCT CASE WHEN company_id = floor(company_id)
+                             THEN CAST(company_id AS BIGINT) END AS company_id, industry
+        FROM company_industries)
+  GROUP BY company_id
+),
+speciality_lists AS (
+  SELECT company_id, list(coalesce(speciality, 'Unknown') ORDER BY coalesce(speciality, 'Unknown'))
+           AS company_specialties
+  FROM (SELECT DISTINCT CASE WHEN company_id = floor(company_id)
+                             THEN CAST(company_id AS BIGINT) END AS company_id, speciality
+        FROM company_specialities)
+  GROUP BY company_id
+),
+c_snap AS (
+  SELECT DISTINCT CASE WHEN company_id = floor(company_id) THEN CAST(company_id AS BIGINT) END
+           AS company_id, coalesce(employee_count, 0) AS employee_count,
+         coalesce(follower_count, 0) AS follower_count, time_recorded
+  FROM (SELECT DISTINCT * FROM employee_counts)
+)
+"""
+
+_WIDE_FILLS = """
+  coalesce(sp.salaries_min_salary, 0) AS salaries_min_salary,
+  coalesce(sp.salaries_max_salary, 0) AS salaries_max_salary,
+  coalesce(sp.salaries_med_salary, 0) AS salaries_med_salary,
+  sp.salaries_pay_period,
+  ip.industry_id, coalesce(ip.industry_name, 'Unknown') AS job_industry_name,
+  coalesce(sl.skills, []::VARCHAR[]) AS skills, coalesce(bl.benefits, []::VARCHAR[]) AS benefits,
+"""
+
+BUILD_WIDE_POSTINGS_PER_JOB_REFERENCE_SQL = (
+    "WITH " + lenient_postings_reference_cte(raw_times=False, raw_work_type=False)
+    + _WIDE_PARTS_REFERENCE_CTE
+    + """,
+sal_pick AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY salary_id) AS rn
+                 FROM c_sal) WHERE rn = 1
+),
+ind_pick AS (
+  SELECT b.job_id, i.industry_id, i.industry_name
+  FROM (SELECT job_id, min(industry_id) AS industry_id FROM c_ji GROUP BY job_id) b
+  LEFT JOIN c_ind i ON b.industry_id = i.industry_id
+),
+comp_pick AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY company_id
+                   ORDER BY company_size DESC NULLS LAST, company_profile_name DESC NULLS LAST) AS rn
+                 FROM c_comp) WHERE rn = 1
+),
+snap_pick AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY company_id
+                   ORDER BY time_recorded DESC) AS rn FROM c_snap) WHERE rn = 1
+)
+SELECT l.job_id, l.company_id, l.title, l.location, l.work_type, l.remote_allowed, l.listed_time,
+       l.max_salary, l.med_salary, l.min_salary, coalesce(l.pay_period, 'Unknown') AS pay_period,
+""" + _WIDE_FILLS + """
+       cp.company_profile_name, cp.company_size, cp.company_state, cp.company_country,
+       coalesce(il.company_industries, []::VARCHAR[]) AS company_industries,
+       coalesce(spl.company_specialties, []::VARCHAR[]) AS company_specialties,
+       coalesce(sn.employee_count, 0) AS company_employee_count,
+       coalesce(sn.follower_count, 0) AS company_follower_count,
+       sn.time_recorded
+FROM lenient l
+LEFT JOIN sal_pick sp ON l.job_id = sp.job_id
+LEFT JOIN ind_pick ip ON l.job_id = ip.job_id
+LEFT JOIN skill_lists sl ON l.job_id = sl.job_id
+LEFT JOIN benefit_lists bl ON l.job_id = bl.job_id
+LEFT JOIN comp_pick cp ON l.company_id = cp.company_id
+LEFT JOIN industry_lists il ON l.company_id = il.company_id
+LEFT JOIN speciality_lists spl ON l.company_id = spl.company_id
+LEFT JOIN snap_pick sn ON l.company_id = sn.company_id
+"""
+)
+
+BUILD_WIDE_POSTINGS_REFERENCE_SQL = (
+    "WITH " + lenient_postings_reference_cte(raw_times=False, raw_work_type=False)
+    + _WIDE_PARTS_REFERENCE_CTE
+    + """,
+ind_rows AS (
+  SELECT b.job_id, i.industry_id, i.industry_name
+  FROM c_ji b LEFT JOIN c_ind i ON b.industry_id = i.industry_id
+)
+SELECT l.job_id, l.company_id, l.company_name, l.title, l.description, l.max_salary,
+       l.med_salary, l.min_salary, coalesce(l.pay_period, 'Unknown') AS pay_period, l.location,
+       l.work_type, l.formatted_work_type, l.remote_allowed, l.views, l.applies, l.listed_time,
+       l.expiry, l.closed_time, l.currency, l.zip_code,
+""" + _WIDE_FILLS + """
+       cp.company_profile_name, cp.company_description, cp.company_size, cp.company_state,
+       cp.company_country, cp.company_city, cp.company_zip_code,
+       coalesce(il.company_industries, []::VARCHAR[]) AS company_industries,
+       coalesce(spl.company_specialties, []::VARCHAR[]) AS company_specialties,
+       coalesce(sn.employee_count, 0) AS company_employee_count,
+       coalesce(sn.follower_count, 0) AS company_follower_count,
+       sn.time_recorded
+FROM lenient l
+LEFT JOIN c_sal sp ON l.job_id = sp.job_id
+LEFT JOIN ind_rows ip ON l.job_id = ip.job_id
+LEFT JOIN skill_lists sl ON l.job_id = sl.job_id
+LEFT JOIN benefit_lists bl ON l.job_id = bl.job_id
+LEFT JOIN c_comp cp ON l.company_id = cp.company_id
+LEFT JOIN industry_lists il ON l.company_id = il.company_id
+LEFT JOIN speciality_lists spl ON l.company_id = spl.company_id
+LEFT JOIN c_snap sn ON l.company_id = sn.company_id
+"""
+)
