@@ -126,8 +126,9 @@ def with_version_keys(postings: DataFrame) -> DataFrame:
 
     ``_listed``, ``_views`` and ``_applies`` are the typed listing time and
     counts, ``_company`` the whole-number company id, ``_complete`` whether the
-    row holds every required field and ``_hash`` a hash of the raw row (without
-    the long free text) that breaks remaining ties the same way in every run.
+    row holds every required field and ``_hash`` the MD5 of the row's text
+    (fields joined by U+0001, long free text left out), which breaks remaining
+    ties the same way in every run and in any engine.
     """
     return postings.select(*POSTING_COLUMNS).withColumns(
         {
@@ -135,8 +136,13 @@ def with_version_keys(postings: DataFrame) -> DataFrame:
             "_views": truncate_to_int(parse_decimal("views")),
             "_applies": truncate_to_int(parse_decimal("applies")),
             "_company": whole_number_id("company_id"),
-            "_hash": F.xxhash64(*[F.col(c) for c in POSTING_COLUMNS if c not in _UNHASHED]),
         }
+    ).withColumn(
+        "_hash",
+        F.md5(F.concat_ws("\u0001", *[
+            (F.col("_company") if c == "company_id" else F.col(c)).cast("string")
+            for c in POSTING_COLUMNS if c not in _UNHASHED
+        ])),
     ).withColumn(
         "_complete",
         F.col("title").isNotNull() & F.col("_company").isNotNull()

@@ -7,10 +7,15 @@ from functools import reduce as fold
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.functions.parsing import epoch_millis_number, parse_decimal, whole_number_id
+from hirelens.functions.parsing import (
+    DECIMAL_SQL_LITERAL,
+    epoch_millis_number,
+    parse_decimal,
+    whole_number_id,
+)
 from hirelens.operators import cleaning
 from hirelens.operators.keyed import KeyedTable, latest_per_key
-from hirelens.schemas import LAYOUT_KEYS, TABLE_NAMES
+from hirelens.schemas import LAYOUT_KEYS, POSTING_COLUMNS, TABLE_NAMES
 from hirelens.session import output_path
 from hirelens.sources.tables import read_table, read_tables
 
@@ -207,3 +212,57 @@ WITH ranked AS (
 SELECT company_id, employee_count, follower_count, time_recorded, snapshots
 FROM ranked WHERE rn = 1
 """
+
+# The fields of a posting version's tie-break hash, as text, in column order.
+VERSION_HASH_TEXT = ", ".join(
+    "CAST(CASE WHEN company_id = floor(company_id) THEN CAST(company_id AS BIGINT) END AS VARCHAR)"
+    if c == "company_id" else (f"CAST({c} AS VARCHAR)" if c == "job_id" else c)
+    for c in POSTING_COLUMNS if c not in ("description", "skills_desc")
+)
+
+
+def _decimal_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({c}), {DECIMAL_SQL_LITERAL}) "
+            f"THEN CAST(trim({c}) AS DOUBLE) END")
+
+
+def _millis_sql(c: str) -> str:
+    return f"make_timestamp(CAST(trunc({_decimal_sql(c)}) AS BIGINT) * 1000)"
+
+
+_STRICT_SELECT = {
+    "max_salary": _decimal_sql("max_salary"),
+    "med_salary": _decimal_sql("med_salary"),
+    "min_salary": _decimal_sql("min_salary"),
+    "views": f"TRY_CAST(trunc({_decimal_sql('views')}) AS INTEGER)",
+    "applies": f"TRY_CAST(trunc({_decimal_sql('applies')}) AS INTEGER)",
+    "remote_allowed": "coalesce(lower(remote_allowed) = 'true', false)",
+    "listed_time": _millis_sql("listed_time"),
+    "closed_time": _millis_sql("closed_time"),
+    "original_listed_time": _millis_sql("original_listed_time"),
+    "description": "trim(regexp_replace(description, '[^a-zA-Z0-9]+', ' ', 'g'))",
+    "company_id": "company_big",
+}
+
+CLEAN_POSTINGS_STRICT_REFERENCE_SQL = f"""
+WITH keyed AS (
+  SELECT *,
+         CASE WHEN company_id = floor(company_id) THEN CAST(company_id AS BIGINT) END AS company_big,
+         {_decimal_sql("listed_time")} AS listed_ms,
+         TRY_CAST(trunc({_decimal_sql("views")}) AS INTEGER) AS views_n,
+         TRY_CAST(trunc({_decimal_sql("applies")}) AS INTEGER) AS applies_n,
+         md5(concat_ws(chr(1), {VERSION_HASH_TEXT})) AS version_hash
+  FROM postings
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY
+           trunc(listed_ms) DESC NULLS LAST, views_n DESC NULLS LAST, applies_n DESC NULLS LAST,
+           (title IS NOT NULL AND company_big IS NOT NULL AND description IS NOT NULL) DESC,
+           version_hash DESC) AS rn
+  FROM keyed
+)
+SELECT {", ".join(f"{_STRICT_SELECT.get(c, c)} AS {c}" for c in POSTING_COLUMNS)}
+FROM ranked
+WHERE rn = 1 AND job_id IS NOT NULL AND title IS NOT NULL AND company_big IS NOT NULL
+  AND description IS NOT NULL
+"""

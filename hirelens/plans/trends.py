@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.parsing import DECIMAL_SQL_LITERAL, utc_month
 from hirelens.operators import sampling, sketches, trends
-from hirelens.plans.cleaning import strict_postings
+from hirelens.plans.cleaning import VERSION_HASH_TEXT, strict_postings
 from hirelens.plans.wide import model_rows
 from hirelens.session import output_path
 from hirelens.sources.tables import read_table, read_tables
@@ -179,6 +179,7 @@ STRICT_LISTINGS_REFERENCE_CTE = f"""
 typed AS (
   SELECT job_id, title, description, work_type, location, pay_period, currency,
          formatted_experience_level,
+         md5(concat_ws(chr(1), {VERSION_HASH_TEXT})) AS version_hash,
          coalesce(lower(remote_allowed) = 'true', false) AS remote_flag,
          CASE WHEN regexp_full_match(trim(max_salary), {DECIMAL_SQL_LITERAL})
               THEN CAST(trim(max_salary) AS DOUBLE) END AS max_salary_d,
@@ -198,7 +199,8 @@ typed AS (
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY job_id
     ORDER BY listed_ms DESC NULLS LAST, views_n DESC NULLS LAST, applies_n DESC NULLS LAST,
-             (title IS NOT NULL AND company_id IS NOT NULL AND description IS NOT NULL) DESC) AS rn
+             (title IS NOT NULL AND company_id IS NOT NULL AND description IS NOT NULL) DESC,
+             version_hash DESC) AS rn
   FROM typed
 ),
 strict AS (
