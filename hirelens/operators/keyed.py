@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the greatest by ``order`` (give NULL-last descending columns).
 
-    A hash of the whole row is the final tie-break, so the choice among rows
-    that tie on ``order`` is the same in every run and every layout.
+    The MD5 of the row's text (columns joined by U+0001; helper columns whose
+    names start with ``_`` left out) is the final tie-break, so the choice
+    among rows that tie on ``order`` is the same in every run and layout.
     """
-    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
+    tiebreak = F.md5(F.concat_ws(
+        "\u0001", *[F.col(c).cast("string") for c in df.columns if not c.startswith("_")]
+    ))
     w = Window.partitionBy(*keys).orderBy(*order, tiebreak.desc())
     return (
         df.withColumn("_pick", F.row_number().over(w))

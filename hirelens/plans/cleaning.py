@@ -266,3 +266,22 @@ FROM ranked
 WHERE rn = 1 AND job_id IS NOT NULL AND title IS NOT NULL AND company_big IS NOT NULL
   AND description IS NOT NULL
 """
+
+POSTINGS_UPSERT_REFERENCE_SQL = f"""
+WITH delivered AS (
+  SELECT {", ".join(
+      "CASE WHEN company_id = floor(company_id) THEN CAST(company_id AS BIGINT) END AS company_id"
+      if c == "company_id" else c for c in UPSERT_COLUMNS)}
+  FROM postings WHERE job_id IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY
+           {_decimal_sql("listed_time")} DESC NULLS LAST,
+           {_decimal_sql("views")} DESC NULLS LAST,
+           md5(concat_ws(chr(1), {", ".join(
+               f"CAST({c} AS VARCHAR)" if c in ("job_id", "company_id") else c
+               for c in UPSERT_COLUMNS)})) DESC) AS rn
+  FROM delivered
+)
+SELECT {", ".join(UPSERT_COLUMNS)} FROM ranked WHERE rn = 1
+"""
