@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.schemas import TABLE_NAMES
+from hirelens.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS, TABLE_NAMES
 from hirelens.session import output_path
 from hirelens.sources.tables import read_table
 from hirelens.sources.warehouse import Warehouse, rejected_rows, rejection_reason, to_typed, union_all
@@ -78,3 +78,28 @@ def warehouse_bulk_load(spark: SparkSession, data_dir: str, batch_id: str | None
         if table not in done:
             wh.load(table, read_table(spark, data_dir, table), batch)
     return wh.ledger(batch)
+
+
+# Reference SQL (DuckDB dialect) for the load reports, used by the tests. A row
+# is rejected when company_id is present but not a whole number, or a required
+# key is NULL.
+def _rejected_sql(table: str) -> str:
+    checks = [f"{c} IS NULL" for c in REQUIRED_COLUMNS[table]]
+    if "company_id" in RAW_SCHEMAS[table].fieldNames():
+        checks.insert(0, "(company_id IS NOT NULL AND (isnan(company_id) OR company_id <> floor(company_id)))")
+    return " OR ".join(checks)
+
+
+INGEST_RAW_TABLES_REFERENCE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_read, "
+    f"count(*) FILTER (WHERE {_rejected_sql(t)}) AS rows_rejected, "
+    f"count(*) - count(*) FILTER (WHERE {_rejected_sql(t)}) AS rows_written FROM {t}"
+    for t in TABLE_NAMES
+)
+
+WAREHOUSE_BULK_LOAD_REFERENCE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, "
+    f"count(*) - count(*) FILTER (WHERE {_rejected_sql(t)}) AS loaded_rows, "
+    f"count(*) FILTER (WHERE {_rejected_sql(t)}) AS rejected_rows FROM {t}"
+    for t in TABLE_NAMES
+)

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.functions.parsing import DECIMAL_SQL_LITERAL
 from hirelens.operators import cleaning, enrich, profiling
-from hirelens.plans.cleaning import lenient_postings, lenient_side_tables, strict_postings
-from hirelens.schemas import POSTING_COLUMNS
+from hirelens.plans.cleaning import (
+    CLEAN_SIDE_TABLES_REFERENCE_SQL,
+    lenient_postings,
+    lenient_side_tables,
+    strict_postings,
+)
+from hirelens.schemas import LAYOUT_KEYS, POSTING_COLUMNS
 from hirelens.session import output_path
 from hirelens.sources.tables import read_table, read_tables
 
@@ -394,3 +399,13 @@ LEFT JOIN speciality_lists spl ON l.company_id = spl.company_id
 LEFT JOIN c_snap sn ON l.company_id = sn.company_id
 """
 )
+
+
+CO_LOCATED_LAYOUT_REFERENCE_SQL = (
+    "WITH " + lenient_postings_reference_cte(raw_times=False, raw_work_type=False)
+    + ", side AS (" + CLEAN_SIDE_TABLES_REFERENCE_SQL + ") "
+    + "SELECT 'postings' AS table_name, 'job_id' AS layout_key, count(*) AS row_count FROM lenient "
+    + "UNION ALL SELECT s.table_name, k.layout_key, s.rows_out AS row_count FROM side s JOIN (VALUES "
+    + ", ".join(f"('{t}', '{k or 'none'}')" for t, k in LAYOUT_KEYS.items() if t != "postings")
+    + ") AS k(table_name, layout_key) ON s.table_name = k.table_name"
+)
