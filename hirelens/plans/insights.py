@@ -358,3 +358,32 @@ joined AS (
 UNION ALL {_pair_sql("size", "size", "followers", "followers")}
 UNION ALL {_pair_sql("employees", "employees", "followers", "followers")}
 """
+
+
+def _normalized_list_sql(table: str, column: str, name: str) -> str:
+    return f"""
+  SELECT CASE WHEN company_id = floor(company_id) THEN CAST(company_id AS BIGINT) END AS company_id,
+         list(DISTINCT v ORDER BY v) AS {name}
+  FROM (SELECT company_id, lower(regexp_replace({column}, '^\\s+|\\s+$', '', 'g')) AS v FROM {table})
+  WHERE v IS NOT NULL AND v <> ''
+  GROUP BY 1"""
+
+
+COMPANY_PROFILE_CURRENT_REFERENCE_SQL = f"""
+WITH comp AS (
+  SELECT CASE WHEN company_id = floor(company_id) THEN CAST(company_id AS BIGINT) END AS company_id,
+         name, company_size, state, country,
+         row_number() OVER (PARTITION BY company_id
+           ORDER BY company_size DESC NULLS LAST, name DESC NULLS LAST) AS rn
+  FROM companies
+),
+inds AS ({_normalized_list_sql("company_industries", "industry", "industries")}),
+specs AS ({_normalized_list_sql("company_specialities", "speciality", "specialities")})
+SELECT c.company_id, c.name, c.company_size, c.state, c.country,
+       coalesce(i.industries, []::VARCHAR[]) AS industries,
+       coalesce(s.specialities, []::VARCHAR[]) AS specialities
+FROM comp c
+LEFT JOIN inds i ON c.company_id = i.company_id
+LEFT JOIN specs s ON c.company_id = s.company_id
+WHERE c.rn = 1
+"""

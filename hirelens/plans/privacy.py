@@ -73,3 +73,27 @@ SELECT location, job_industry_name, count(DISTINCT salaries_med_salary) AS diver
 FROM model_rows GROUP BY location, job_industry_name
 HAVING count(DISTINCT salaries_med_salary) >= 3
 """
+
+DISPARATE_IMPACT_REFERENCE_SQL = f"""
+WITH {MODEL_ROWS_REFERENCE_CTE},
+top AS (
+  SELECT location, row_number() OVER (ORDER BY count(*) DESC, location) AS pos
+  FROM model_rows WHERE location IS NOT NULL GROUP BY location
+),
+chosen AS (
+  SELECT max(CASE WHEN pos = 1 THEN location END) AS privileged_location,
+         max(CASE WHEN pos = 2 THEN location END) AS unprivileged_location
+  FROM top
+),
+means AS (
+  SELECT c.privileged_location, c.unprivileged_location,
+         (SELECT avg(salaries_med_salary) FROM model_rows m
+           WHERE m.location = c.privileged_location) AS privileged_mean,
+         (SELECT avg(salaries_med_salary) FROM model_rows m
+           WHERE m.location = c.unprivileged_location) AS unprivileged_mean
+  FROM chosen c
+)
+SELECT privileged_location, unprivileged_location, privileged_mean, unprivileged_mean,
+       CASE WHEN privileged_mean <> 0 THEN unprivileged_mean / privileged_mean END AS disparate_impact
+FROM means
+"""
