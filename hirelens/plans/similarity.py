@@ -143,3 +143,47 @@ FROM sets, known
 ORDER BY distance, job_id
 LIMIT 5
 """
+
+
+def _signature_sql(indices: str) -> str:
+    parts = [
+        f"list_min(list_transform({indices}, lambda x: (CAST(x AS BIGINT) * {a} + {b}) % "
+        f"{similarity.MINHASH_PRIME}))"
+        for a, b in similarity.minhash_params(NUM_HASHES, SEED)
+    ]
+    return "[" + ", ".join(parts) + "]"
+
+
+MINHASH_SIGNATURES_REFERENCE_SQL = f"""
+WITH {SKILL_NAMES_REFERENCE_CTE},
+sets AS (
+  SELECT n.job_id, list(v.idx ORDER BY v.idx) AS idx
+  FROM names n JOIN vocab v ON n.skill_name = v.skill_name GROUP BY n.job_id
+)
+SELECT job_id, {_signature_sql("idx")} AS signature FROM sets
+"""
+
+SIMILAR_JOBS_SEARCH_REFERENCE_SQL = f"""
+WITH {SKILL_NAMES_REFERENCE_CTE},
+sets AS (
+  SELECT n.job_id, list(v.idx ORDER BY v.idx) AS idx,
+         list(n.skill_name ORDER BY v.idx) AS skill_names
+  FROM names n JOIN vocab v ON n.skill_name = v.skill_name GROUP BY n.job_id
+),
+known AS (
+  SELECT list(idx ORDER BY idx) AS qi, list(skill_name ORDER BY skill_name) AS q FROM vocab
+  WHERE skill_name IN ('Information Technology', 'Management')
+),
+signed AS (
+  SELECT s.job_id, s.skill_names, {_signature_sql("s.idx")} AS sig, {_signature_sql("k.qi")} AS qsig,
+         k.q
+  FROM sets s, known k
+)
+SELECT job_id, skill_names,
+       1 - len(list_intersect(skill_names, q)) / len(list_distinct(list_concat(skill_names, q)))
+         AS distance
+FROM signed
+WHERE sig[1] = qsig[1] OR sig[2] = qsig[2] OR sig[3] = qsig[3]
+ORDER BY distance, job_id
+LIMIT 5
+"""
