@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -74,17 +75,25 @@ class Warehouse:
         self.db = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.location}/_database'")
         self._create(self.LEDGER,
-                     "table_name string, loaded_rows bigint, rejected_rows bigint, batch_id string",
-                     "batch_id")
+                     "loaded_rows bigint, rejected_rows bigint, batch_id string, table_name string",
+                     "batch_id, table_name")
         self._create(self.REJECTS,
                      "reason string, row_json string, batch_id string, table_name string",
                      "batch_id, table_name")
 
     def _create(self, name: str, columns: str, partition: str) -> None:
+        """Create the table if absent, and register partitions already on disk,
+        so a new session sees every batch loaded before."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.db}.{name} ({columns}) USING parquet "
             f"PARTITIONED BY ({partition}) LOCATION '{self.location}/{name}'"
         )
+        try:
+            self.spark.sql(f"ALTER TABLE {self.db}.{name} RECOVER PARTITIONS")
+        except Py4JJavaError as err:
+            # A table created just now has no folder yet, hence nothing to recover.
+            if "FileNotFoundException" not in str(err):
+                raise
 
     def create_table(self, table: str) -> None:
         """Create the typed table if it does not exist; existing rows are kept."""
@@ -131,8 +140,9 @@ class Warehouse:
             "table_name string, loaded_rows bigint, rejected_rows bigint",
         ).createOrReplaceTempView("_hirelens_counts")
         self.spark.sql(
-            f"INSERT INTO {self.db}.{self.LEDGER} PARTITION (batch_id = '{batch_id}') "
-            "SELECT table_name, loaded_rows, rejected_rows FROM _hirelens_counts"
+            f"INSERT OVERWRITE TABLE {self.db}.{self.LEDGER} "
+            f"PARTITION (batch_id = '{batch_id}', table_name = '{table}') "
+            "SELECT loaded_rows, rejected_rows FROM _hirelens_counts"
         )
 
     def ledger(self, batch_id: str) -> DataFrame:
