@@ -3,7 +3,7 @@
 Joins are ordered so that all ``job_id`` joins run first and all ``company_id``
 joins after them: the large side is then exchanged once per key and later joins
 on the same key reuse its partitioning. Lists are built per job or company
-before joining, which keeps the fan-out of the joins to the reference grain.
+before joining, which keeps the fan-out of the joins to the feed's own grain.
 Adaptive execution picks broadcast or sort-merge from runtime sizes and splits
 the partitions of hot keys (a staffing firm's ``company_id``, NULL ids).
 """
@@ -105,7 +105,7 @@ def snapshot_side(employee_counts: DataFrame) -> DataFrame:
 
 
 def wide_postings(postings: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
-    """The wide table at the reference grain: one row per posting row x salary
+    """The wide table at the feed's grain: one row per posting row x salary
     row x industry row x snapshot (at least one), with lists and fills."""
     joined = (
         postings.join(salary_side(t["salaries"]), "job_id", "left")

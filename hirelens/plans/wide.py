@@ -31,7 +31,7 @@ PROFILE_COLUMNS = ["max_salary", "med_salary", "min_salary", "views", "applies"]
 
 
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy wide table at the reference grain, from the lenient cleaned tables."""
+    """Lazy wide table at the feed's grain, from the lenient cleaned tables."""
     return enrich.wide_postings(lenient_postings(spark, data_dir),
                                 lenient_side_tables(spark, data_dir))
 
