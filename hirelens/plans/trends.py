@@ -323,3 +323,70 @@ SELECT job_id, title, company_id, location,
        make_timestamp(CAST(listed_ms AS BIGINT) * 1000) AS listed_time
 FROM strict ORDER BY md5('1234:' || job_id) LIMIT 5
 """
+
+
+def _dgim_reference_sql(keys: str, window_days: int = 30, r: int = 2) -> str:
+    """Per key: exact count and the DGIM estimate read at the reference time.
+
+    The bucket layout after n arrivals: sizes 2^i (i < k) appear r - 1 or r
+    times (by the bits of the remainder), and 2^k appears 1 to r times; a
+    bucket is held while the buckets newer than it sum to less than the
+    unexpired count.
+    """
+    window = window_days * 86400
+    return f"""
+WITH {STRICT_LISTINGS_REFERENCE_CTE},
+fed AS (SELECT {keys} AS key, ts FROM timeline WHERE ts <= {AS_OF_SECONDS}),
+counts AS (
+  SELECT key, count(*) AS n, count(*) FILTER (WHERE ts <= {AS_OF_SECONDS - window}) AS expired
+  FROM fed GROUP BY key
+),
+layout AS (
+  SELECT key, n, expired,
+         coalesce((SELECT max(i) FROM range(0, 40) t(i)
+                   WHERE {r} * power(2, i) <= n + {r - 1}), 0) AS k
+  FROM counts
+),
+parts AS (
+  SELECT *, n - {r - 1} * (CAST(power(2, k) AS BIGINT) - 1) AS rest FROM layout
+),
+sizes AS (
+  SELECT key, n, expired, i, CAST(power(2, i) AS BIGINT) AS size,
+         {r - 1} + CAST(floor((rest - (rest // CAST(power(2, k) AS BIGINT)) * CAST(power(2, k) AS BIGINT))
+                    / power(2, i)) AS BIGINT) % 2 AS copies
+  FROM parts, range(0, 62) t(i) WHERE i < k
+  UNION ALL
+  SELECT key, n, expired, k AS i, CAST(power(2, k) AS BIGINT) AS size,
+         rest // CAST(power(2, k) AS BIGINT) AS copies
+  FROM parts
+),
+buckets AS (
+  SELECT key, n, expired, i, size FROM sizes, range(0, 64) c(j) WHERE j < copies
+),
+walked AS (
+  SELECT *, coalesce(sum(size) OVER (PARTITION BY key ORDER BY i
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM buckets
+),
+held AS (
+  SELECT key, sum(size) AS held_sum, max(size) AS oldest, count(*) AS buckets
+  FROM walked WHERE before < n - expired GROUP BY key
+)
+SELECT c.key, c.n - c.expired AS exact_count,
+       coalesce(h.held_sum - h.oldest // 2, 0) AS estimate, coalesce(h.buckets, 0) AS buckets
+FROM counts c LEFT JOIN held h ON c.key = h.key
+"""
+
+
+DGIM_PER_SKILL_COUNTS_REFERENCE_SQL = (
+    "SELECT key AS skill_abr, exact_count, estimate FROM ("
+    + _dgim_reference_sql("skill_abr") + ")"
+)
+
+DGIM_SKILL_COUNT_REFERENCE_SQL = (
+    f"SELECT make_timestamp(CAST({AS_OF_SECONDS} AS BIGINT) * 1000000) AS as_of, "
+    "CAST(coalesce(max(exact_count), 0) AS BIGINT) AS exact_count, "
+    "CAST(coalesce(max(estimate), 0) AS BIGINT) AS estimate, "
+    "CAST(coalesce(max(buckets), 0) AS INTEGER) AS buckets FROM ("
+    + _dgim_reference_sql("'all events'") + ")"
+)
