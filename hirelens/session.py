@@ -50,17 +50,17 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder of the cluster, from ``spark.checkpoint.dir``.
 
-    When the setting is absent, a fresh local folder is made and recorded as the
-    session's checkpoint folder, so later calls agree on it.
+    A local session without the setting gets a new local folder, which becomes its
+    checkpoint folder so that later calls agree on it. On a cluster the executors could
+    not see such a folder, so the setting is required there.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="hirelens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hirelens-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 # Version of what the jobs store (keyed logs, stream state and sinks). A release
@@ -75,5 +75,6 @@ def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     The location depends only on the input folder, the job and the storage
     layout, so a re-run replaces its own output instead of adding to it.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return "/".join([shared_dir(spark), "hirelens", STORAGE_LAYOUT, tag, *parts])
