@@ -45,7 +45,7 @@ def learn_tree(docs: DataFrame, text: str, min_share: float, min_gain: float) ->
     """
 
     def count(batches):
-        words = (join_words(part.column(0)) for part in slices(batches, text))
+        words = (join_words(part.column(0)) for part in slices(batches, text, 4 << 20))
         for codes, counts in suffix_tree.count_grams(words):
             yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
 
@@ -85,7 +85,7 @@ def score_block(docs: pa.Table, known: pa.Table, tree: suffix_tree.Automaton, to
     vocabulary = known.column("word").combine_chunks().cast(pa.large_string())
     seen = np.append(known.column("n").to_numpy(), 0).astype(float)
     scores = []
-    for part in slices(docs.to_batches(), "text"):
+    for part in slices(docs.to_batches(), "text", 4 << 20):
         words = join_words(part.column("text"))
         strings = words.strings()
         at = pc.fill_null(pc.index_in(strings, value_set=vocabulary), len(vocabulary)).to_numpy()
@@ -122,7 +122,7 @@ def score_texts(
     text: str = "text",
     min_share: float = 2e-6,
     min_gain: float = 30.0,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """log10 probability of each text, by the suffix tree and by word counts alone.
 
