@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from hirelens.llm.tables import stored, work_path
 from hirelens.sources.feeds import stream_path
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lives on disk, and a task closes its store when it has written its changes: a
+#: run is one batch, and an open store takes several megabytes however little it holds.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -39,17 +44,15 @@ def stream_digests(
     def keep(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{state}/digests/batch={batch}")
 
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, STATE_STORE)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
     try:
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
         stream = seen.writeStream.outputMode("update").option("checkpointLocation", f"{state}/checkpoint")
         stream.trigger(availableNow=True).foreachBatch(keep).start().awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     kept = spark.read.parquet(f"{state}/digests")
     newest = F.max_by(F.struct("stays", "documents"), "documents")  # a digest's count only grows
     return kept.groupBy("digest").agg(newest.alias("newest")).select("digest", "newest.*")
