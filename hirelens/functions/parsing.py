@@ -27,15 +27,20 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: str | Column) -> Column:
+    """The value without spaces, tabs and line breaks around it."""
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\x0c\r"))
+
+
 def parse_decimal(c: str | Column) -> Column:
     """Trimmed plain decimal text as double; anything else (and NULL) gives NULL."""
-    text = F.trim(_col(c))
+    text = trimmed(c)
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def is_bad_decimal(c: str | Column) -> Column:
     """True for a non-NULL value that is not a plain decimal number."""
-    text = F.trim(_col(c))
+    text = trimmed(c)
     return _col(c).isNotNull() & ~F.coalesce(text.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
@@ -68,7 +73,7 @@ def parse_time(c: str | Column, unit: str = "millis") -> Column:
             whole.between(_MIN_MILLIS // 1000, _MAX_MILLIS // 1000), F.timestamp_seconds(whole)
         )
     if unit == "text":
-        return F.try_to_timestamp(F.trim(_col(c)))
+        return F.try_to_timestamp(trimmed(c))
     raise ValueError(f"unknown time unit {unit!r}")
 
 
@@ -85,7 +90,7 @@ def strict_remote_flag(c: str | Column) -> Column:
 def loose_remote_flag(c: str | Column) -> Column:
     """True for ``true``, ``1`` or ``1.0`` after trimming and lower-casing."""
     return F.coalesce(
-        F.lower(F.trim(_col(c))).isin("true", "1", "1.0"), F.lit(False)
+        F.lower(trimmed(c)).isin("true", "1", "1.0"), F.lit(False)
     )
 
 

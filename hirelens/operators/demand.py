@@ -54,15 +54,25 @@ def skill_summary(skills: DataFrame, job_skills: DataFrame) -> DataFrame:
     )
 
 
+# White space around values is part of them, and quotes are escaped by doubling.
+CSV_OPTIONS = {
+    "header": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "nullValue": r"\N",
+}
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the rows as header-less CSV part files.
 
-    NULL is written as an empty field and the empty string as ``""``, so a
-    read-back with the same schema returns the same rows.
+    NULL is written as ``\\N`` and the empty string as ``""``, so a read-back with the
+    same schema returns the same rows.
     """
-    df.write.mode("overwrite").option("header", False).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_back_csv(spark, path: str, schema) -> DataFrame:
     """Read a folder written by :func:`export_csv`."""
-    return spark.read.schema(schema).option("header", False).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", True).csv(path)

@@ -17,7 +17,7 @@ from hirelens.operators import cleaning
 from hirelens.operators.keyed import KeyedTable, latest_per_key
 from hirelens.schemas import LAYOUT_KEYS, POSTING_COLUMNS, TABLE_NAMES
 from hirelens.session import output_path
-from hirelens.sources.tables import read_table, read_tables
+from hirelens.sources.tables import delivery_id, read_table, read_tables
 
 SIDE_TABLES = [t for t in TABLE_NAMES if t != "postings"]
 
@@ -98,10 +98,15 @@ def postings_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, reduce=current_postings)
 
 
-def postings_upsert(spark: SparkSession, data_dir: str, batch_id: str = "delivery-0") -> DataFrame:
-    """Merge the delivered postings into the keyed current-postings table."""
-    table = postings_table(spark, output_path(spark, data_dir, "current", "postings"))
-    table.merge(delivered_postings(read_table(spark, data_dir, "postings")), batch_id)
+def postings_upsert(spark: SparkSession, data_dir: str, batch_id: str | None = None,
+                    target: str | None = None) -> DataFrame:
+    """Merge the delivered postings into the keyed current-postings table.
+
+    Deliveries in one folder share a table; name ``target`` to merge several folders.
+    """
+    table = postings_table(spark, target or output_path(spark, data_dir, "current", "postings"))
+    batch = batch_id or delivery_id(spark, data_dir, "postings")
+    table.merge(delivered_postings(read_table(spark, data_dir, "postings")), batch)
     return table.current()
 
 
@@ -138,13 +143,13 @@ def snapshots_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def company_snapshot_merge(spark: SparkSession, data_dir: str,
-                           batch_id: str = "delivery-0") -> DataFrame:
+                           batch_id: str | None = None, target: str | None = None) -> DataFrame:
     """Merge employee-count snapshots into the keyed latest-snapshot table."""
-    table = snapshots_table(spark, output_path(spark, data_dir, "current", "employee_counts"))
+    table = snapshots_table(spark, target or output_path(spark, data_dir, "current", "employee_counts"))
     raw = read_table(spark, data_dir, "employee_counts").withColumn(
         "company_id", whole_number_id("company_id")
     )
-    table.merge(raw, batch_id)
+    table.merge(raw, batch_id or delivery_id(spark, data_dir, "employee_counts"))
     return table.current()
 
 

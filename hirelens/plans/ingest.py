@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS, TABLE_NAMES
 from hirelens.session import output_path
-from hirelens.sources.tables import read_table
+from hirelens.sources.tables import delivery_id, read_table
 from hirelens.sources.warehouse import Warehouse, rejected_rows, rejection_reason, to_typed, union_all
 
 
@@ -57,11 +56,6 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, target: str | None = N
     )
 
 
-def default_batch_id(data_dir: str) -> str:
-    """A delivery id for the tables in ``data_dir`` (the same folder, the same id)."""
-    return "batch-" + hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
-
-
 def warehouse_bulk_load(spark: SparkSession, data_dir: str, batch_id: str | None = None,
                         location: str | None = None, database: str | None = None) -> DataFrame:
     """Create the typed warehouse tables if absent and append one delivered batch.
@@ -69,7 +63,7 @@ def warehouse_bulk_load(spark: SparkSession, data_dir: str, batch_id: str | None
     Batches already recorded in the ledger are skipped, so a restarted load
     never appends a batch twice; the report comes from the ledger.
     """
-    batch = batch_id or default_batch_id(data_dir)
+    batch = batch_id or delivery_id(spark, data_dir, *TABLE_NAMES)
     loc = location or output_path(spark, data_dir, "warehouse")
     db = database or "hirelens_wh_" + hashlib.sha1(loc.encode("utf-8")).hexdigest()[:10]
     wh = Warehouse(spark, loc, db)

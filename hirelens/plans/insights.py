@@ -12,7 +12,7 @@ from hirelens.operators.keyed import KeyedTable, latest_per_key
 from hirelens.plans.cleaning import current_postings, latest_snapshots, strict_postings
 from hirelens.plans.trends import STRICT_LISTINGS_REFERENCE_CTE
 from hirelens.session import output_path
-from hirelens.sources.tables import read_table, read_tables
+from hirelens.sources.tables import delivery_id, read_table, read_tables
 
 
 def _yearly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def _profile_order():
 
 
 def company_profile_current(spark: SparkSession, data_dir: str,
-                            batch_id: str = "delivery-0") -> DataFrame:
+                            batch_id: str | None = None, target: str | None = None) -> DataFrame:
     """Build company profiles and upsert them into the keyed company dimension."""
     t = read_tables(spark, data_dir, "companies", "company_industries", "company_specialities")
     profiles = insights.company_profiles(
@@ -110,10 +110,10 @@ def company_profile_current(spark: SparkSession, data_dir: str,
     )
     table = KeyedTable(
         spark,
-        output_path(spark, data_dir, "current", "company_profiles"),
+        target or output_path(spark, data_dir, "current", "company_profiles"),
         reduce=lambda df: latest_per_key(df, ["company_id"], _profile_order()),
     )
-    table.merge(profiles, batch_id)
+    table.merge(profiles, batch_id or delivery_id(spark, data_dir, *t))
     return table.current()
 
 

@@ -7,6 +7,7 @@ lazy DataFrame; jobs that must leave files behind (CSV exports) write them first
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.functions.parsing import DECIMAL_SQL_LITERAL
 from hirelens.operators import audit, demand
@@ -14,27 +15,12 @@ from hirelens.schemas import DECLARED_KEYS, TABLE_NAMES
 from hirelens.session import output_path
 from hirelens.sources.tables import read_table, read_tables
 
-# Warehouse queries, written in Spark SQL with named parameters.
 HIGH_SALARIES_SQL = """
 SELECT job_id, max_salary
 FROM {salaries}
 WHERE max_salary IS NOT NULL AND CAST(max_salary AS DOUBLE) > :threshold
 """
 
-COMPANIES_BY_SPECIALITY_SQL = """
-SELECT c.name, cs.speciality
-FROM {companies} c
-JOIN {company_specialities} cs ON c.company_id = cs.company_id
-WHERE cs.speciality = :speciality
-"""
-
-COMPANY_SALARIES_SQL = """
-SELECT p.company_name, s.max_salary, s.med_salary, s.min_salary
-FROM {postings} p
-JOIN {salaries} s ON p.job_id = s.job_id
-WHERE p.company_name = :company_name
-"""
-
 
 def skill_demand_report(spark: SparkSession, data_dir: str,
                         export_to: str | None = None) -> DataFrame:
@@ -87,24 +73,16 @@ def sql_companies_by_speciality(spark: SparkSession, data_dir: str,
                                 speciality: str = "Artificial Intelligence") -> DataFrame:
     """Company names listing ``speciality`` exactly."""
     t = read_tables(spark, data_dir, "companies", "company_specialities")
-    return spark.sql(
-        COMPANIES_BY_SPECIALITY_SQL,
-        args={"speciality": speciality},
-        companies=t["companies"],
-        company_specialities=t["company_specialities"],
-    )
+    listed = t["company_specialities"].filter(F.col("speciality") == speciality)
+    return t["companies"].join(listed, "company_id").select("name", "speciality")
 
 
 def sql_company_salaries(spark: SparkSession, data_dir: str,
                          company_name: str = "Brightwell Talent Staffing") -> DataFrame:
     """Salary rows of the postings of one company, matched by exact name."""
     t = read_tables(spark, data_dir, "postings", "salaries")
-    return spark.sql(
-        COMPANY_SALARIES_SQL,
-        args={"company_name": company_name},
-        postings=t["postings"],
-        salaries=t["salaries"],
-    )
+    posted = t["postings"].filter(F.col("company_name") == company_name).select("job_id", "company_name")
+    return posted.join(t["salaries"], "job_id").select("company_name", "max_salary", "med_salary", "min_salary")
 
 
 # Reference SQL (DuckDB dialect) stating what the report queries return; the

@@ -7,6 +7,7 @@ merging runs, and Catalyst can push filters and column pruning into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.schemas import RAW_SCHEMAS
 
@@ -20,6 +21,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def delivery_id(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """An id for what the tables' files hold now.
+
+    It comes from the files' names, sizes and times, so the same delivery gives the same
+    id again and new files in the same folder give a new one.
+    """
+    total = 0
+    for name in names:
+        files = read_table(spark, data_dir, name).select(
+            "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"
+        ).distinct()
+        total ^= files.select(F.bit_xor(F.xxhash64(F.lit(name), *files.columns))).first()[0] or 0
+    return f"delivery-{total & (1 << 64) - 1:016x}"
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Read several raw tables, keyed by name."""
     return {name: read_table(spark, data_dir, name) for name in names}
