@@ -17,7 +17,7 @@ from hirelens.operators import cleaning
 from hirelens.operators.keyed import KeyedTable, latest_per_key
 from hirelens.schemas import LAYOUT_KEYS, POSTING_COLUMNS, TABLE_NAMES
 from hirelens.session import output_path
-from hirelens.sources.tables import delivery_id, read_table, read_tables
+from hirelens.sources.tables import delivery_id, read_table, read_tables, stored_once
 
 SIDE_TABLES = [t for t in TABLE_NAMES if t != "postings"]
 
@@ -40,8 +40,10 @@ def lenient_side_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFra
 
 
 def strict_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy strict-profile postings: one typed row per job."""
-    return cleaning.clean_postings_strict(read_table(spark, data_dir, "postings"))
+    """Strict-profile postings, one typed row per job: written once per delivery, then read."""
+    path = output_path(spark, data_dir, "clean", "postings_strict", delivery_id(spark, data_dir, "postings"))
+    clean = lambda: cleaning.clean_postings_strict(read_table(spark, data_dir, "postings"))
+    return stored_once(spark, path, clean)
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -56,9 +58,8 @@ def clean_postings_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_postings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the strict cleaned postings table (read by trend and sampling jobs)."""
-    path = output_path(spark, data_dir, "clean", "postings_strict")
-    return _write_and_read(spark, strict_postings(spark, data_dir), path)
+    """The strict cleaned postings table that insight, trend and sampling jobs read."""
+    return strict_postings(spark, data_dir)
 
 
 def clean_side_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,28 +12,30 @@ from hirelens.operators import sampling, sketches, trends
 from hirelens.plans.cleaning import VERSION_HASH_TEXT, strict_postings
 from hirelens.plans.wide import model_rows
 from hirelens.session import output_path
-from hirelens.sources.tables import read_table, read_tables
+from hirelens.sources.tables import delivery_id, read_table, read_tables, stored_once
 
 SEED = 1234
 
 
 def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy skill-event timeline from the raw job skills and strict postings."""
-    return trends.skill_timeline(read_table(spark, data_dir, "job_skills"),
-                                 strict_postings(spark, data_dir))
+    """Skill events by UTC listing date: written once per delivery, then read by date."""
+    delivery = delivery_id(spark, data_dir, "job_skills", "postings")
+
+    def events() -> DataFrame:
+        dated = trends.with_listing_date(
+            trends.skill_timeline(read_table(spark, data_dir, "job_skills"), strict_postings(spark, data_dir))
+        )
+        # Range partitions over (date, job) give each task a contiguous run of
+        # dates, so every date folder gets few, evenly sized files.
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return dated.repartitionByRange(parts, "listing_date", "job_id")
+
+    return stored_once(spark, output_path(spark, data_dir, "timeline", delivery), events, "listing_date")
 
 
 def skill_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the timeline partitioned by UTC listing date and return it."""
-    path = output_path(spark, data_dir, "timeline")
-    dated = trends.with_listing_date(timeline(spark, data_dir))
-    # Range partitions over (date, job) give each task a contiguous run of
-    # dates, so every date folder gets few, evenly sized files.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dated.repartitionByRange(parts, "listing_date", "job_id").write.mode(
-        "overwrite"
-    ).partitionBy("listing_date").parquet(path)
-    return spark.read.parquet(path).select("skill_abr", "job_id", "ts")
+    """Each job-skill row as an event at its job's listing time."""
+    return timeline(spark, data_dir).select("skill_abr", "job_id", "ts")
 
 
 def trending_skills(spark: SparkSession, data_dir: str, as_of: datetime | int | None = None,

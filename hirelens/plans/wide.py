@@ -12,9 +12,9 @@ from hirelens.plans.cleaning import (
     lenient_side_tables,
     strict_postings,
 )
-from hirelens.schemas import LAYOUT_KEYS, POSTING_COLUMNS
+from hirelens.schemas import LAYOUT_KEYS, POSTING_COLUMNS, TABLE_NAMES
 from hirelens.session import output_path
-from hirelens.sources.tables import read_table, read_tables
+from hirelens.sources.tables import delivery_id, read_table, read_tables, stored_once
 
 WIDE_NUMERIC_COLUMNS = [
     "max_salary", "med_salary", "min_salary", "salaries_min_salary", "salaries_max_salary",
@@ -31,16 +31,15 @@ PROFILE_COLUMNS = ["max_salary", "med_salary", "min_salary", "views", "applies"]
 
 
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy wide table at the feed's grain, from the lenient cleaned tables."""
-    return enrich.wide_postings(lenient_postings(spark, data_dir),
-                                lenient_side_tables(spark, data_dir))
+    """The wide table at the feed's grain: written once per delivery, then read."""
+    path = output_path(spark, data_dir, "wide", "postings", delivery_id(spark, data_dir, *TABLE_NAMES))
+    wide = lambda: enrich.wide_postings(lenient_postings(spark, data_dir), lenient_side_tables(spark, data_dir))
+    return stored_once(spark, path, wide)
 
 
 def build_wide_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the wide posting table and return it."""
-    path = output_path(spark, data_dir, "wide", "postings")
-    wide_table(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """The wide posting table that the profile jobs read."""
+    return wide_table(spark, data_dir)
 
 
 def build_wide_postings_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,19 +51,22 @@ def build_wide_postings_per_job(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+MODEL_TABLES = ["salaries", "employee_counts", "job_industries", "industries"]
+
+
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salary-model rows with ``job_id`` (lazy)."""
-    postings = cleaning.clean_postings_lenient(
-        read_table(spark, data_dir, "postings"), keep_raw_times=True, keep_work_type=True
-    )
-    t = read_tables(spark, data_dir, "salaries", "employee_counts", "job_industries", "industries")
-    return enrich.model_input(
-        postings,
-        t["salaries"],
-        cleaning.with_bigint_company_id(t["employee_counts"]),
-        t["job_industries"],
-        t["industries"],
-    )
+    """Salary-model rows with ``job_id``: written once per delivery, then read."""
+
+    def rows() -> DataFrame:
+        postings = cleaning.clean_postings_lenient(
+            read_table(spark, data_dir, "postings"), keep_raw_times=True, keep_work_type=True
+        )
+        t = read_tables(spark, data_dir, *MODEL_TABLES)
+        counts = cleaning.with_bigint_company_id(t["employee_counts"])
+        return enrich.model_input(postings, t["salaries"], counts, t["job_industries"], t["industries"])
+
+    delivery = delivery_id(spark, data_dir, "postings", *MODEL_TABLES)
+    return stored_once(spark, output_path(spark, data_dir, "model_rows", delivery), rows)
 
 
 def model_input_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,10 @@ merging runs, and Catalyst can push filters and column pruning into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +31,29 @@ def delivery_id(spark: SparkSession, data_dir: str, *names: str) -> str:
     It comes from the files' names, sizes and times, so the same delivery gives the same
     id again and new files in the same folder give a new one.
     """
-    total = 0
-    for name in names:
-        files = read_table(spark, data_dir, name).select(
-            "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"
-        ).distinct()
-        total ^= files.select(F.bit_xor(F.xxhash64(F.lit(name), *files.columns))).first()[0] or 0
+    files = reduce(DataFrame.union, [
+        read_table(spark, data_dir, name).select(
+            F.lit(name).alias("table"), "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"
+        )
+        for name in names
+    ]).distinct()
+    total = files.select(F.bit_xor(F.xxhash64(*files.columns))).first()[0] or 0
     return f"delivery-{total & (1 << 64) - 1:016x}"
 
 
+def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame], *partition_by: str) -> DataFrame:
+    """The table at ``path``, written from ``build()`` unless a finished write is there.
+
+    Put the inputs' :func:`delivery_id` in the path, so changed input is built anew.
+    """
+    built = build()
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+    except AnalysisException:
+        built.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(built.schema).parquet(path)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Read several raw tables, keyed by name."""
     return {name: read_table(spark, data_dir, name) for name in names}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.parsing import is_bad_decimal, parse_decimal
 from hirelens.functions.salary import periods_per_year
 from hirelens.operators import demand, ml
-from hirelens.plans import cleaning, insights, models
+from hirelens.plans import cleaning, insights, models, trends
 from hirelens.sources.tables import read_table
 from hirelens.streaming import jobs
 
@@ -46,6 +46,21 @@ def test_new_files_in_one_folder_are_a_new_delivery(spark, small_dir, tmp_path):
     assert current.count() == ids
 
 
+def test_written_tables_follow_their_input(spark, small_dir, tmp_path):
+    postings = read_table(spark, small_dir, "postings")
+    counts = []
+    for part in (0, 1):
+        postings.where(F.col("job_id") % 2 == part).write.mode("append").parquet(str(tmp_path / "postings.parquet"))
+        counts.append(cleaning.strict_postings(spark, str(tmp_path)).count())
+    assert 0 < counts[0] < counts[1] == cleaning.strict_postings(spark, small_dir).count()
+
+
+def test_readers_of_written_tables_skip_what_they_do_not_need(spark, small_dir):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "description" not in plan(insights.company_hiring_trend(spark, small_dir))
+    assert "PartitionFilters: [isnotnull(listing_date" in plan(trends.trending_skills(spark, small_dir))
+
+
 def test_streams_read_folders_of_part_files(spark, small_dir, tmp_path):
     postings = read_table(spark, small_dir, "postings")
     postings.repartition(4).write.parquet(str(tmp_path / "in" / "postings.parquet"))
