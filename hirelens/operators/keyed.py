@@ -50,9 +50,8 @@ class AppendLog:
         """All stored batches, or None if nothing has been written.
 
         With ``keep_batch`` the batch id stays as column ``batch``."""
-        reader = self.spark.read
         try:
-            df = reader.option("basePath", self.path).parquet(f"{self.path}/batch=*")
+            df = self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
         if keep_batch:
