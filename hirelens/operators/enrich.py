@@ -4,12 +4,16 @@ Joins are ordered so that all ``job_id`` joins run first and all ``company_id``
 joins after them: the large side is then exchanged once per key and later joins
 on the same key reuse its partitioning. Lists are built per job or company
 before joining, which keeps the fan-out of the joins to the feed's own grain.
-Adaptive execution picks broadcast or sort-merge from runtime sizes and splits
-the partitions of hot keys (a staffing firm's ``company_id``, NULL ids).
+
+What is known of companies is one table, joined once. Given as a written table, it
+has an exchange of its own next to the join, which lets adaptive execution split the
+partitions of hot keys (a staffing firm's ``company_id``, NULL ids).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,20 +108,35 @@ def snapshot_side(employee_counts: DataFrame) -> DataFrame:
     )
 
 
-def wide_postings(postings: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
+def _by_company(profiles: DataFrame, snapshots: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
+    """Profiles, snapshots and lists side by side for every company that has any of them."""
+    sides = [
+        profiles,
+        sorted_list(t["company_industries"], "company_id", "industry", "company_industries"),
+        sorted_list(t["company_specialities"], "company_id", "speciality", "company_specialties"),
+        snapshots,
+    ]
+    ids = reduce(DataFrame.union, [side.select("company_id") for side in sides])
+    return reduce(lambda left, side: left.join(side, "company_id", "left"), sides,
+                  ids.dropna().distinct())
+
+
+def companies_with_history(t: dict[str, DataFrame]) -> DataFrame:
+    """One row per company x profile row x snapshot (at least one), with lists."""
+    return _by_company(company_side(t["companies"]), snapshot_side(t["employee_counts"]), t)
+
+
+def wide_postings(postings: DataFrame, t: dict[str, DataFrame], companies: DataFrame) -> DataFrame:
     """The wide table at the feed's grain: one row per posting row x salary
-    row x industry row x snapshot (at least one), with lists and fills."""
+    row x industry row x snapshot (at least one), with lists and fills.
+
+    ``companies``: the written result of :func:`companies_with_history`."""
     joined = (
         postings.join(salary_side(t["salaries"]), "job_id", "left")
         .join(industry_side(t["job_industries"], t["industries"]), "job_id", "left")
         .join(skill_name_lists(t["job_skills"], t["skills"]), "job_id", "left")
         .join(sorted_list(t["benefits"], "job_id", "type", "benefits"), "job_id", "left")
-        .join(company_side(t["companies"]), "company_id", "left")
-        .join(sorted_list(t["company_industries"], "company_id", "industry",
-                          "company_industries"), "company_id", "left")
-        .join(sorted_list(t["company_specialities"], "company_id", "speciality",
-                          "company_specialties"), "company_id", "left")
-        .join(snapshot_side(t["employee_counts"]), "company_id", "left")
+        .join(companies, "company_id", "left")
     )
     return fill_wide(joined).select(*WIDE_COLUMNS)
 
@@ -145,38 +164,38 @@ def _first_by(df: DataFrame, key: str, pick: str, cols: list[str], largest: bool
     return df.groupBy(key).agg(packed).select(key, "_row.*")
 
 
-def wide_postings_per_job(postings: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
+def companies_as_of_now(t: dict[str, DataFrame]) -> DataFrame:
+    """One row per company: the latest snapshot, the profile with the greatest
+    ``company_size`` then name (NULL lowest), and lists."""
+    snap = snapshot_side(
+        _first_by(t["employee_counts"], "company_id", "time_recorded",
+                  ["employee_count", "follower_count", "time_recorded"], largest=True)
+    )
+    profile_cols = ["name", "description", "company_size", "state", "country", "city", "zip_code"]
+    ranked = t["companies"].withColumn("_order", F.struct("company_size", "name"))
+    profile = company_side(_first_by(ranked, "company_id", "_order", profile_cols, largest=True))
+    return _by_company(profile, snap, t)
+
+
+def wide_postings_per_job(postings: DataFrame, t: dict[str, DataFrame],
+                          companies: DataFrame) -> DataFrame:
     """The wide table at one row per posting row.
 
     Per job the salary row with the lowest ``salary_id`` and the bridge row with
-    the lowest ``industry_id``; per company the latest snapshot and the profile
-    with the greatest ``company_size`` then name (NULL lowest).
+    the lowest ``industry_id``. ``companies``: the written result of
+    :func:`companies_as_of_now`.
     """
     salary = _first_by(
         t["salaries"], "job_id", "salary_id",
         ["min_salary", "max_salary", "med_salary", "pay_period"], largest=False,
     )
-    salary = salary_side(salary)
     bridge = t["job_industries"].groupBy("job_id").agg(F.min("industry_id").alias("industry_id"))
-    industry = industry_side(bridge, t["industries"])
-    snap = snapshot_side(
-        _first_by(t["employee_counts"], "company_id", "time_recorded",
-                  ["employee_count", "follower_count", "time_recorded"], largest=True)
-    )
-    profile_cols = ["name", "description", "company_size", "state", "country", "city", "zip_code"]
-    ranked = t["companies"].withColumn("_order", F.struct("company_size", "name"))
-    profile = company_side(_first_by(ranked, "company_id", "_order", profile_cols, largest=True))
     joined = (
-        postings.join(salary, "job_id", "left")
-        .join(industry, "job_id", "left")
+        postings.join(salary_side(salary), "job_id", "left")
+        .join(industry_side(bridge, t["industries"]), "job_id", "left")
         .join(skill_name_lists(t["job_skills"], t["skills"]), "job_id", "left")
         .join(sorted_list(t["benefits"], "job_id", "type", "benefits"), "job_id", "left")
-        .join(profile, "company_id", "left")
-        .join(sorted_list(t["company_industries"], "company_id", "industry",
-                          "company_industries"), "company_id", "left")
-        .join(sorted_list(t["company_specialities"], "company_id", "speciality",
-                          "company_specialties"), "company_id", "left")
-        .join(snap, "company_id", "left")
+        .join(companies, "company_id", "left")
     )
     return fill_wide(joined).select(*PER_JOB_COLUMNS)
 

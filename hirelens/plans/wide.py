@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.functions.parsing import DECIMAL_SQL_LITERAL
@@ -30,10 +32,26 @@ SUMMARY_COLUMNS = [
 PROFILE_COLUMNS = ["max_salary", "med_salary", "min_salary", "views", "applies"]
 
 
+COMPANY_TABLES = ["companies", "company_industries", "company_specialities", "employee_counts"]
+
+
+def company_table(spark: SparkSession, data_dir: str, name: str,
+                  build: Callable[[dict[str, DataFrame]], DataFrame]) -> DataFrame:
+    """What is known of companies: written once per delivery, then read."""
+    path = output_path(spark, data_dir, "companies", name, delivery_id(spark, data_dir, *COMPANY_TABLES))
+    return stored_once(spark, path, lambda: build(lenient_side_tables(spark, data_dir)))
+
+
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table at the feed's grain: written once per delivery, then read."""
+
+    def wide() -> DataFrame:
+        companies = company_table(spark, data_dir, "history", enrich.companies_with_history)
+        return enrich.wide_postings(
+            lenient_postings(spark, data_dir), lenient_side_tables(spark, data_dir), companies
+        )
+
     path = output_path(spark, data_dir, "wide", "postings", delivery_id(spark, data_dir, *TABLE_NAMES))
-    wide = lambda: enrich.wide_postings(lenient_postings(spark, data_dir), lenient_side_tables(spark, data_dir))
     return stored_once(spark, path, wide)
 
 
@@ -45,8 +63,9 @@ def build_wide_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_wide_postings_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-job wide table (one row per cleaned posting row) and return it."""
     path = output_path(spark, data_dir, "wide", "postings_per_job")
+    companies = company_table(spark, data_dir, "current", enrich.companies_as_of_now)
     enrich.wide_postings_per_job(
-        lenient_postings(spark, data_dir), lenient_side_tables(spark, data_dir)
+        lenient_postings(spark, data_dir), lenient_side_tables(spark, data_dir), companies
     ).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

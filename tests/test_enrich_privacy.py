@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hirelens.operators import cleaning, enrich, privacy
 from hirelens.plans import wide
+from hirelens.plans.cleaning import lenient_postings, lenient_side_tables
 from hirelens.schemas import POSTING_COLUMNS, RAW_SCHEMAS
 
 
@@ -48,7 +49,7 @@ def test_wide_grain_and_per_job_choice(spark):
                     {"job_id": 1, "skill_abr": "zz"}],
         skills=[{"skill_abr": "A", "skill_name": "Alpha"}, {"skill_abr": "B", "skill_name": "Beta"}],
     )
-    rows = enrich.wide_postings(postings, t).collect()
+    rows = enrich.wide_postings(postings, t, enrich.companies_with_history(t)).collect()
     job1 = [r for r in rows if r.job_id == 1]
     assert len(job1) == 6
     assert {r.industry_id for r in job1} == {3, None}
@@ -59,12 +60,38 @@ def test_wide_grain_and_per_job_choice(spark):
     assert job2[0].skills == [] and job2[0].company_employee_count == 0
     assert job2[0].salaries_med_salary == 0 and job2[0].pay_period == "Unknown"
 
-    per_job = {r.job_id: r for r in enrich.wide_postings_per_job(postings, t).collect()}
+    per_job = {r.job_id: r for r in enrich.wide_postings_per_job(postings, t, enrich.companies_as_of_now(t)).collect()}
     assert len(per_job) == 2
     assert per_job[1].industry_id == 3 and per_job[1].company_employee_count == 20
     assert per_job[1].time_recorded == 300
 
 
+
+def test_company_join_splits_a_hot_company(spark, mid_dir):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    }
+    companies = wide.company_table(spark, mid_dir, "history", enrich.companies_with_history)
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = enrich.wide_postings(lenient_postings(spark, mid_dir), lenient_side_tables(spark, mid_dir), companies)
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    final = plan.split("Initial Plan")[0]
+    joins = [line for line in final.splitlines() if "SortMergeJoin(skew=true)" in line]
+    assert any("company_id" in line for line in joins), final
+
+
 def test_wide_table_columns_unique_and_per_job_rows(spark, mid_dir):
     built = wide.build_wide_postings(spark, mid_dir)
     assert len(built.columns) == len(set(built.columns)) == 40
