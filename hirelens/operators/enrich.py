@@ -228,3 +228,35 @@ def model_input(postings: DataFrame, salaries: DataFrame, employee_counts: DataF
         F.coalesce("employee_count", F.lit(0)).cast("int").alias("company_employee_count"),
         F.coalesce("follower_count", F.lit(0)).cast("int").alias("company_follower_count"),
     )
+
+
+def job_features(postings: DataFrame, yearly: DataFrame, employee_counts: DataFrame,
+                 job_industries: DataFrame, industries: DataFrame) -> DataFrame:
+    """One row per strictly cleaned job: its yearly salary, NULL if it states none, and features.
+
+    Of several industries the first by name counts, of several snapshots the latest.
+    ``yearly`` holds one ``yearly_salary`` per salaried job.
+    """
+    named = job_industries.join(industries, "industry_id").groupBy("job_id").agg(
+        F.min("industry_name").alias("industry_name")
+    )
+    latest = employee_counts.groupBy("company_id").agg(
+        F.max(F.struct("time_recorded", "employee_count", "follower_count")).alias("_latest")
+    )
+    joined = (
+        postings.select("job_id", "company_id", "location", "work_type", "remote_allowed")
+        .join(yearly.select("job_id", "yearly_salary"), "job_id", "left")
+        .join(named, "job_id", "left")
+        .join(latest, "company_id", "left")
+    )
+    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("Unknown"))
+    return joined.select(
+        "job_id",
+        F.col("yearly_salary").alias("salaries_med_salary"),
+        text("location").alias("location"),
+        text("industry_name").alias("job_industry_name"),
+        text("work_type").alias("work_type"),
+        text("remote_allowed").alias("remote_allowed"),
+        F.coalesce("_latest.employee_count", F.lit(0)).alias("company_employee_count"),
+        F.coalesce("_latest.follower_count", F.lit(0)).alias("company_follower_count"),
+    )
