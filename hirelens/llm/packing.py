@@ -9,6 +9,7 @@ form a bucket from which a trainer draws its batches.
 from __future__ import annotations
 
 import base64
+import os
 from functools import cache
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from hirelens.llm.batches import slices, text_bytes
 
@@ -25,17 +27,38 @@ END_ID = 1
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space beyond ASCII. Texts that hold some are encoded in one go.
 WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{180E}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+#: Characters from which a part goes to the full tokenizer: the fast one fails on a million white-space characters in a row.
+LONG_PART = 100_000
+
+
+class Encoder:
+    """A tokenizer in two forms with equal ids: a fast one from its rank file, and the full one.
+
+    The rank file has a base64 token and its id on each line. The full tokenizer is the
+    JSON file of the same name beside it; it also knows the special tokens, such as
+    ``<|endoftext|>``, and encodes the parts that hold one.
+    """
+
+    def __init__(self, path: str) -> None:
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.full = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+        self.special = [token.content for token in self.full.get_added_tokens_decoder().values()]
+
+    def encode(self, part: str) -> list[int]:
+        if len(part) >= LONG_PART or any(token in part for token in self.special):
+            return self.full.encode(part, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(part)
 
 
 @cache
-def encoding(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file: a base64 token and its id on each line."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+def encoding(path: str) -> Encoder:
+    """The tokenizer whose rank file is at ``path``, read once in each process."""
+    return Encoder(path)
 
 
-def encode(texts: pa.Array, encoder: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
+def encode(texts: pa.Array, encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, each text closed by ``END_ID``; and each text's count.
 
     A space between two visible characters always starts a token, so texts are cut
@@ -57,7 +80,7 @@ def encode(texts: pa.Array, encoder: tiktoken.Encoding) -> tuple[np.ndarray, np.
     offsets = np.append(begins, data.size).astype(np.int64)
     parts = pa.LargeStringArray.from_buffers(begins.size, pa.py_buffer(offsets), pa.py_buffer(data))
     coded = parts.dictionary_encode()
-    tokens = [encoder.encode_ordinary(part) for part in coded.dictionary.to_pylist()]
+    tokens = [encoder.encode(part) for part in coded.dictionary.to_pylist()]
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
     flat = np.fromiter((t for part in tokens for t in part), np.uint32, sizes.sum())
     at = coded.indices.to_numpy()
@@ -79,10 +102,11 @@ def cuts(length: int, longest: int) -> list[int]:
 def pack(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "text", longest: int = 2048) -> DataFrame:
     """Sequences of at most ``longest`` tokens, a power of two.
 
-    ``ranks``: a tokenizer's rank file, at a path that all executors have. Returns one
-    row for each sequence: the document's id, ``start`` (its tokens before this piece),
-    ``length`` (a power of two: the bucket), ``ids`` (unsigned 32-bit little-endian),
-    ``doc_tokens`` (the document's tokens with the closing one) and ``sequence_id``.
+    ``ranks``: a tokenizer's rank file, at a path that all executors have, with the
+    tokenizer's JSON file of the same name beside it. Returns one row for each sequence:
+    the document's id, ``start`` (its tokens before this piece), ``length`` (a power of
+    two: the bucket), ``ids`` (unsigned 32-bit little-endian), ``doc_tokens`` (the
+    document's tokens with the closing one) and ``sequence_id``.
     A null or empty text is the closing token alone; repeated rows and null ids are
     packed like others; other columns play no part; an empty table gives no rows.
     """

@@ -14,12 +14,12 @@ RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 def whole(text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
 
 
 def test_parts_give_the_ids_of_whole_texts():
     texts = ["", None, "a", " a b  c\n d ", "It's 12 o'clock, isn't it?", "a b c　d e", "x \x1cy z", "<|endoftext|> é à ü", "  "]
+    texts += ["a <|endoftext|> b", "a  <|endoftext|><|endoftext|>b c", "a b" + " " * 1_100_000 + "c d", "\n" * 1_100_000]
     ids, counts = packing.encode(pa.array(texts), packing.encoding(RANKS))
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [whole(t) for t in texts]
 
