@@ -36,8 +36,48 @@ class UrlRule:
         return re.findall(r"(?<![A-Za-z0-9*])[A-Za-z0-9]+(?=[^A-Za-z0-9*])", self.address)
 
 
-#: Hosts of link farms, shops for pills and betting pages.
-SPAM_RULES = tuple(UrlRule(host, BLOCK) for host in ("cheap-pills.", "spam-farm.", "casino-win.", "free-bets."))
+@dataclass(frozen=True)
+class HostWord:
+    """A word that stands whole in the host, between dots and hyphens."""
+
+    address: str
+    verdict: str = BLOCK
+
+    def expression(self) -> str:
+        return rf"^([^/]*[^a-z0-9/])?{re.escape(self.address)}([^a-z0-9]|$)"
+
+    def words(self) -> list[str]:
+        return [self.address]
+
+
+@dataclass(frozen=True)
+class PathFolder:
+    """A folder ``/name/`` anywhere in the path."""
+
+    address: str
+    verdict: str = BLOCK
+
+    def expression(self) -> str:
+        return "^[^/]*/(.*/)?" + re.escape(self.address.strip("/")) + "/"
+
+    def words(self) -> list[str]:
+        return re.findall("[A-Za-z0-9]+", self.address)
+
+
+#: Words in the names of hosts for betting, pills, adult content, advertising, tracking, link farms, loans and pirated goods.
+SPAM_WORDS = """
+    casino casinos bet bets betting bookie bookies gambling jackpot jackpots poker roulette slots blackjack baccarat sportsbook
+    pills viagra cialis levitra kamagra xanax valium tramadol phentermine ambien steroids
+    adult porn porno xxx nsfw hentai milf camgirls livesex sexcam sexcams escort escorts erotic fetish nudes
+    ads adserver adservers adserv adclick adtrack advert adverts banners popads popunder popup popups doubleclick
+    tracker trackers tracking clicktrack affiliate affiliates
+    spam linkfarm linkfarms backlinks clickbait
+    payday quickloans fastcash getrich
+    warez torrent torrents keygen keygens cracks cracked serials replica replicas
+""".split()
+#: Folders in which other sites keep such pages.
+SPAM_FOLDERS = ("casino", "online-casino", "betting", "gambling", "poker", "porn", "xxx", "adult", "escorts", "viagra", "ads", "adserver", "banners", "popunder", "warez", "keygen")
+SPAM_RULES = (*map(HostWord, SPAM_WORDS), *(PathFolder(f"/{name}/") for name in SPAM_FOLDERS))
 
 
 def host_of(url: Column) -> Column:
@@ -54,7 +94,7 @@ def path_of(url: Column) -> Column:
 def judge(
     pages: DataFrame,
     rules: Sequence[UrlRule],
-    patterns: Sequence[UrlRule] = SPAM_RULES,
+    patterns: Sequence[UrlRule | HostWord | PathFolder] = SPAM_RULES,
     id: str = "page_id",
     url: str = "url",
 ) -> DataFrame:
