@@ -6,7 +6,7 @@ form feed and carriage return; A-Z are lower-cased and nothing else is changed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,3 +83,35 @@ def join_words(texts: pa.Array) -> JoinedWords:
     new_ends = np.cumsum(lengths)
     data[new_ends - 1] = TEXT_END
     return JoinedWords(data, new_ends)
+
+
+def latin_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to the letters A-Z, a-z and U+00C0 to U+00FF."""
+    found = ascii_letters(data) | (data == 0xC3)
+    found[1:] |= data[:-1] == 0xC3
+    return found
+
+
+def non_ascii_or_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to the letters A-Z, a-z and all characters from U+0080."""
+    return ascii_letters(data) | (data >= 0x80)
+
+
+def ascii_letters(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - np.uint8(0x61) < 26
+
+
+def runs(texts: pa.Array, belongs: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+    """The longest runs of characters that ``belongs`` picks, with A-Z lower-cased.
+
+    Returns the runs of all texts in a row and the position of each one's text. Null
+    counts as empty. ``belongs`` tells it for each byte and must refuse the line feed.
+    """
+    lowered = pc.ascii_lower(pc.fill_null(texts, ""))
+    raw, ends = text_bytes(pc.binary_join_element_wise(lowered, "\n", ""))
+    inside = belongs(raw)
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, stops = edges[::2], edges[1::2]
+    offsets = np.concatenate([[0], np.cumsum(stops - starts)]).astype(np.int64)
+    found = pa.LargeStringArray.from_buffers(starts.size, pa.py_buffer(offsets), pa.py_buffer(raw[inside]))
+    return found, np.searchsorted(ends, starts, side="right")
