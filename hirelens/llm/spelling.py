@@ -11,7 +11,6 @@ is cut; every part below a cut is one group of rows, to which the words in reach
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -29,13 +28,25 @@ DIGIT = 4  # bits of one count in a path
 MOST = (1 << DIGIT) - 1  # higher counts are taken for this one, which brings them no further apart
 
 
-def paths(words: pa.Array) -> np.ndarray:
-    """Each word's letter-group counts as digits of one number, the first group's highest."""
-    letters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)
-    word = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy(zero_copy_only=False))
-    counts = np.bincount(word * GROUPS + letters % GROUPS, minlength=len(words) * GROUPS)
-    shifts = DIGIT * np.arange(GROUPS - 1, -1, -1)
-    return (np.minimum(counts, MOST).reshape(-1, GROUPS) << shifts).sum(1)
+class Letters:
+    """The letters of many words in one array."""
+
+    def __init__(self, words: pa.Array):
+        self.codes = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)
+        self.lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def paths(self) -> np.ndarray:
+        """Each word's letter-group counts as digits of one number, the first group's highest."""
+        word = np.repeat(np.arange(self.lengths.size), self.lengths)
+        counts = np.bincount(word * GROUPS + self.codes % GROUPS, minlength=self.lengths.size * GROUPS)
+        return (np.minimum(counts, MOST).reshape(-1, GROUPS) << DIGIT * np.arange(GROUPS - 1, -1, -1)).sum(1)
+
+    def padded(self, words: np.ndarray, width: int) -> np.ndarray:
+        """A row of letters for each word, filled up with zeros."""
+        at = np.arange(width)
+        letters = self.codes[np.minimum(self.starts[words][:, None] + at, self.codes.size - 1)]
+        return np.where(at < self.lengths[words][:, None], letters, 0)
 
 
 class CountTrie:
@@ -93,7 +104,7 @@ def count_words(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def add_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(paths(batch.column("word")))], ["word", "n", "path"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(Letters(batch.column("word")).paths())], ["word", "n", "path"])
 
 
 def word_counts(docs: DataFrame, text: str = "text", min_length: int = 7, min_count: int = 2) -> DataFrame:
@@ -131,51 +142,115 @@ def send_words(upper: CountTrie, batches: Iterator[pa.RecordBatch]) -> Iterator[
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(own), *batch.take(pa.array(who)).columns], ["part", "own", *batch.schema.names])
 
 
-def one_edit_apart(a: str, b: str) -> bool:
-    """Whether one inserted, deleted or replaced character turns ``a`` into ``b``."""
-    if len(a) > len(b):
-        a, b = b, a
-    if a == b or len(b) - len(a) > 1:
-        return False
-    same = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        same += 1
-    return a[same + (len(a) == len(b)) :] == b[same + 1 :]
-
+def one_edit_apart(a: np.ndarray, b: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    """Whether one inserted, deleted or replaced letter turns each word of ``a`` into that of ``b``.
 
-def halves(word: str) -> set[str]:
-    """A word's first and last letters, marked as such; two words one edit apart share an entry.
+    ``longer`` tells where ``b`` has one letter more; elsewhere both are equally long.
+    """
+    differ = a != b
+    after_first = np.arange(a.shape[1]) >= np.where(differ.any(1), differ.argmax(1), a.shape[1])[:, None]
+    shifted = (a[:, :-1] != b[:, 1:]) & after_first[:, :-1]
+    return np.where(longer, ~shifted.any(1), differ.sum(1) == 1)
+
+
+def near_pairs(asking: Letters, own: Letters, pairs: np.ndarray) -> np.ndarray:
+    """Those of ``pairs`` (a word of ``asking``, a word of ``own``) that are one edit apart."""
+    more = own.lengths[pairs[:, 1]] - asking.lengths[pairs[:, 0]]
+    pairs, more = pairs[np.abs(more) < 2], more[np.abs(more) < 2]
+    widths = own.lengths[pairs[:, 1]] + 1
+    order, start, found = np.argsort(-widths, kind="stable"), 0, []
+    while start < order.size:
+        width = int(widths[order[start]])
+        block = order[start : start + max(1, (1 << 21) // width)]
+        start += block.size
+        left, right = asking.padded(pairs[block, 0], width), own.padded(pairs[block, 1], width)
+        fewer = (more[block] < 0)[:, None]
+        found.append(block[one_edit_apart(np.where(fewer, right, left), np.where(fewer, left, right), more[block] != 0)])
+    return pairs[np.concatenate(found)] if found else pairs
+
+
+def halves(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each word's first and last letters, marked as such; two words one edit apart share an entry.
 
     The edit leaves the letters before or after it as they are: half of the shorter word or more.
+    Returns the words' positions and the entries.
     """
-    lengths = {len(word) // 2, (len(word) - 1) // 2}
-    return {f"{word[:n]}-" for n in lengths} | {f"-{word[len(word) - n:]}" for n in lengths}
+    found = []
+    for word in words.to_pylist():
+        lengths = {len(word) // 2, (len(word) - 1) // 2}
+        found.append([f"{word[:n]}-" for n in lengths] + [f"-{word[len(word) - n:]}" for n in lengths])
+    return np.repeat(np.arange(len(found)), [len(entries) for entries in found]), pa.array([e for entries in found for e in entries], pa.string())
+
+
+def ranges(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ``counts[i]`` items of each i: the i of every item, and its number among them."""
+    of = np.repeat(np.arange(counts.size), counts)
+    return of, np.arange(of.size) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+class FiledWords:
+    """The words of one part of the trie, in its leaves and there by their halves."""
+
+    def __init__(self, words: pa.Array, paths: np.ndarray):
+        self.letters, (word, entries) = Letters(words), halves(words)
+        self.leaves, leaf = np.unique(paths, return_inverse=True)
+        self.entries = entries.unique()
+        keys = leaf[word] * len(self.entries) + pc.index_in(entries, self.entries).to_numpy()
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.words = keys[order], word[order]
+
+    def near(self, words: pa.Array, paths: np.ndarray) -> Iterator[np.ndarray]:
+        """Pairs of a position in ``words`` and a word of the part that is one edit away.
+
+        All pairs of one position come together.
+        """
+        asking, which = np.unique(paths, return_inverse=True)
+        reached = [(who, np.searchsorted(self.leaves, node)) for _, who, node in CountTrie.of_paths(self.leaves).reach(asking)]
+        who, leaf = (np.concatenate(parts) for parts in zip(*reached))
+        leaf, n_leaves = leaf[np.argsort(who, kind="stable")], np.bincount(who, minlength=asking.size)
+        first_leaf = np.cumsum(n_leaves) - n_leaves
+        answered = np.flatnonzero(n_leaves[which])
+        for start in range(0, answered.size, 5000):
+            some = answered[start : start + 5000]
+            asked = words.take(pa.array(some))
+            word, entries = halves(asked)
+            entry = pc.fill_null(pc.index_in(entries, self.entries), -1).to_numpy()
+            word, entry = word[entry >= 0], entry[entry >= 0]
+            path = which[some[word]]
+            of, nth = ranges(n_leaves[path])
+            keys = leaf[first_leaf[path][of] + nth] * len(self.entries) + entry[of]
+            first = np.searchsorted(self.keys, keys)
+            filed = np.searchsorted(self.keys, keys, side="right") - first
+            word, letters = word[of], Letters(asked)
+            of_word = np.concatenate([[0], np.cumsum(np.bincount(word, filed, minlength=some.size))]).astype(np.int64)
+            for block in np.split(np.arange(some.size), np.flatnonzero(np.diff(of_word[:-1] >> 20)) + 1):
+                inside = slice(*np.searchsorted(word, [block[0], block[-1] + 1]))
+                of, nth = ranges(filed[inside])
+                pairs = np.sort(word[inside][of] * self.letters.starts.size + self.words[first[inside][of] + nth])
+                pairs = pairs[np.diff(pairs, prepend=-1) > 0]  # found by both halves
+                pairs = near_pairs(letters, self.letters, np.stack(np.divmod(pairs, self.letters.starts.size), 1))
+                yield np.stack([some[pairs[:, 0]], pairs[:, 1]], 1)
 
 
 def search_part(table: pa.Table) -> pa.Table:
     """For each word sent to a part: how many of the part's words are near, and the most frequent one."""
-    own = table.filter(table.column("own"))
-    leaves = defaultdict(lambda: defaultdict(list))
-    for word, n, path in zip(*(own.column(name).to_pylist() for name in ("word", "n", "path"))):
-        for half in halves(word):
-            leaves[path][half].append((-n, word))
-    asking, which = np.unique(table.column("path").to_numpy(), return_inverse=True)
-    reached = defaultdict(list)
-    for _, who, nodes in CountTrie.of_paths(own.column("path").to_numpy()).reach(asking):
-        for path, node in zip(who.tolist(), nodes.tolist()):
-            reached[path].append(leaves[node])
-    found = []
-    for word, path in zip(table.column("word").to_pylist(), which.tolist()):
-        asked = halves(word)
-        filed = {other for leaf in reached[path] for half in asked if half in leaf for other in leaf[half]}
-        if near := [other for other in filed if one_edit_apart(word, other[1])]:
-            minus_n, form = min(near)
-            found.append((word, len(near), {"minus_n": minus_n, "form": form}))
-    columns = zip(*found) if found else ((), (), ())
-    best = pa.struct([("minus_n", pa.int64()), ("form", pa.string())])
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), best))], ["word", "n_near", "best"])
+    own = table.filter(table.column("own")).sort_by([("n", "descending"), ("word", "ascending")]).combine_chunks()
+    words, found = table.column("word").combine_chunks(), []
+    if own.num_rows:
+        filed = FiledWords(own.column("word").combine_chunks(), own.column("path").to_numpy())
+        for pairs in filed.near(words, table.column("path").to_numpy()):
+            near = np.bincount(pairs[:, 0], minlength=1)
+            best = np.full(near.size, own.num_rows)
+            np.minimum.at(best, pairs[:, 0], pairs[:, 1])
+            asking = np.flatnonzero(near)
+            form = own.take(pa.array(best[asking]))
+            minus_n = pc.negate(form.column("n"))
+            best_form = pc.make_struct(minus_n, form.column("word"), field_names=["minus_n", "form"])
+            found.append(pa.table([words.take(pa.array(asking)), pa.array(near[asking]), best_form], ["word", "n_near", "best"]))
+    if found:
+        return pa.concat_tables(found)
+    best_type = pa.struct([("minus_n", pa.int64()), ("form", pa.string())])
+    return pa.table({"word": pa.array([], pa.string()), "n_near": pa.array([], pa.int64()), "best": pa.array([], best_type)})
 
 
 def roots(forms: DataFrame) -> DataFrame:
@@ -192,7 +267,7 @@ def roots(forms: DataFrame) -> DataFrame:
 
 
 def variants(
-    docs: DataFrame, text: str = "text", min_length: int = 7, min_count: int = 2, ratio: int = 10, part_words: int = 20_000
+    docs: DataFrame, text: str = "text", min_length: int = 7, min_count: int = 2, ratio: int = 10, part_words: int = 50_000
 ) -> DataFrame:
     """The words of all documents with the more frequent word that each is a variant of.
 
