@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import exact, language_model, lines, mixing, packing, quality, search, secrets, simhash, urls
+from hirelens.llm import divergence, exact, language_model, lines, mixing, packing, quality, search, secrets, simhash, urls
 
 BASE_SECRETS = ("assign", "access", "hex")
 
@@ -95,3 +95,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate group."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words typical of each."""
+    return divergence.audit(table(spark, data_dir, "documents"))
