@@ -62,9 +62,9 @@ def compare_groups(use: DataFrame, groups: DataFrame) -> DataFrame:
     that of terms which neither group uses, plus d(a, 0) - d(0, 0) for each term of one
     group, plus what the terms of both differ from that.
     """
-    of_count = [*GROUP, "share", "unused"]
-    bitmaps = use.groupBy(*of_count, F.expr("id div 64").alias("block")).agg(F.expr("bit_or(shiftleft(1L, int(id % 64)))").alias("bits"))
-    bitmaps = stored(bitmaps, "count-bitmaps")
+    bitmaps = use.groupBy(*GROUP, "n", F.expr("id div 64").alias("block")).agg(F.expr("bit_or(shiftleft(1L, int(id % 64)))").alias("bits"))
+    of_count = [*GROUP, share("n", "total").alias("share"), "unused"]
+    bitmaps = stored(bitmaps.join(groups, GROUP).select(*of_count, "block", "bits"), "count-bitmaps")
     a, b = (bitmaps.toDF("lang", *[f"{side}_{name}" for name in ("source", "share", "unused")], "block", f"{side}_bits") for side in "ab")
     extra = f"""{divergence("a_share", "b_share")} - {divergence("a_share", "b_unused")}
         - {divergence("a_unused", "b_share")} + {divergence("a_unused", "b_unused")}"""
@@ -72,7 +72,7 @@ def compare_groups(use: DataFrame, groups: DataFrame) -> DataFrame:
     both = both.groupBy("lang", "a_source", "b_source").agg(F.expr(f"sum(bit_count(a_bits & b_bits) * ({extra}))").alias("value"))
 
     other = groups.select("lang", F.col("source").alias("item"), F.col("unused").alias("other"))
-    terms = bitmaps.groupBy(*of_count).agg(F.expr("sum(bit_count(bits))").alias("n"))
+    terms = bitmaps.groupBy(*GROUP, "share", "unused").agg(F.expr("sum(bit_count(bits))").alias("n"))
     one = terms.join(other, "lang").where("source != item").groupBy(*GROUP, "item")
     one = one.agg(F.expr(f"""sum(n * ({divergence("share", "other")} - {divergence("unused", "other")}))""").alias("value"))
     none = groups.join(other, "lang").where("source != item")
@@ -111,13 +111,13 @@ def audit(
     kept = kept.where(F.col("documents") >= min_documents).drop("documents").orderBy("lang", F.desc("lang_n"), "term")
     kept = numbered(kept, "id", "terms")
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    use = counts.drop("documents").join(kept, ["lang", "term"])
+    use = stored(counts.drop("documents").join(kept, ["lang", "term"]), "term-use")
     groups = docs.select(*GROUP).distinct().join(use.groupBy(*GROUP).agg(F.sum("n").alias("total")), GROUP, "left").join(langs, "lang", "left")
     groups = groups.na.fill(0, ["total", "terms", "lang_total"]).withColumn("unused", F.expr("if(terms > 0, 1, null)") * share("0", "total"))
     groups = stored(groups, "groups")
-    use = stored(use.join(groups, GROUP).withColumns({"share": share("n", "total"), "lang_share": share("lang_n", "lang_total")}), "term-use")
 
-    typical = use.where("share > lang_share").select(*GROUP, F.lit("term").alias("part"), F.col("term").alias("item"), F.expr(divergence("share", "lang_share")).alias("value"))
+    typical = use.join(groups, GROUP).withColumns({"share": share("n", "total"), "lang_share": share("lang_n", "lang_total")})
+    typical = typical.where("share > lang_share").select(*GROUP, F.lit("term").alias("part"), F.col("term").alias("item"), F.expr(divergence("share", "lang_share")).alias("value"))
     pairs = compare_groups(use, groups).select(*GROUP, F.lit("pair").alias("part"), "item", "value")
     order = Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item")
     ranked = typical.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms)
