@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import divergence, exact, language_model, lines, mixing, packing, quality, search, secrets, simhash, urls
+from hirelens.llm import divergence, exact, language_model, lines, mixing, neighbours, packing, quality, search, secrets, simhash, urls
 
 BASE_SECRETS = ("assign", "access", "hex")
 
@@ -100,3 +100,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the words typical of each."""
     return divergence.audit(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five near neighbours by cosine for every fiftieth vector."""
+    return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
