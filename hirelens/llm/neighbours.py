@@ -12,6 +12,7 @@ Equal vectors have equal scores, so they are searched as one, which keeps the sm
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -209,7 +210,7 @@ def nearest(
     id: str = "vec_id",
     vector: str = "embedding",
     recall: float = 0.95,
-    leaf_rows: int = 256,
+    leaf_rows: int | None = None,
     sample_rows: int = 50_000,
     calibration_queries: int = 256,
 ) -> DataFrame:
@@ -218,8 +219,9 @@ def nearest(
     Returns ``query_id``, ``rank`` from 1, the id and ``score``, the exact cosine; ties go to
     smaller ids; with fewer than ``k`` others, all are returned. ``recall`` is the share of
     exact answers that ``calibration_queries`` of the queries must meet. The tree is fitted on
-    about ``sample_rows`` vectors; leaves have about ``leaf_rows``, more in tables too large for
-    the sample to tell so many leaves apart.
+    about ``sample_rows`` vectors; leaves have about ``leaf_rows`` (by default the square root of
+    the number of vectors, so that neither leaves nor their rows outgrow the other), more in
+    tables too large for the sample to tell so many leaves apart.
 
     Rows whose id or vector is null, whose vector is empty, zero or holds a null or a
     component that is not finite take no part. Vectors are compared with those of their own
@@ -240,7 +242,7 @@ def nearest(
     total = distinct.count()
     share = min(1.0, sample_rows / max(1, total))
     sample = distinct.where(F.pmod(F.xxhash64("number"), F.lit(1 << 20)) < share * (1 << 20)).select("vector")
-    forest = Forest([row["vector"] for row in sample.collect()], max(8, round(leaf_rows * share)))
+    forest = Forest([row["vector"] for row in sample.collect()], max(8, round((leaf_rows or math.isqrt(total)) * share)))
     index = stored(distinct.mapInArrow(forest.file, "leaf long, vector array<double>, ids array<long>, number long"), "leaves")
     visits = calibrate(forest, index, asking, k, recall, calibration_queries)
 
