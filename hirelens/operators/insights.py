@@ -193,19 +193,45 @@ def salary_by_segment(yearly: DataFrame, names: DataFrame, locations: DataFrame)
     )
 
 
-def salary_trend_monthly(yearly: DataFrame, names: DataFrame, months: DataFrame) -> DataFrame:
+def paid_by_industry(yearly: DataFrame, names: DataFrame, months: DataFrame) -> DataFrame:
+    """Each yearly salary under every industry name of its job and the month of its listing."""
     paid = yearly.filter(F.col("yearly_salary").isNotNull()).select("job_id", "yearly_salary")
-    joined = (
+    return (
         paid.join(months, "job_id", "inner")
         .join(names, "job_id", "left")
         .withColumn("job_industry_name", F.coalesce("job_industry_name", F.lit("Unknown")))
     )
-    return joined.groupBy("job_industry_name", "month").agg(
+
+
+def salary_trend_monthly(yearly: DataFrame, names: DataFrame, months: DataFrame) -> DataFrame:
+    return paid_by_industry(yearly, names, months).groupBy("job_industry_name", "month").agg(
         F.count(F.lit(1)).alias("postings"),
         F.avg("yearly_salary").alias("avg_yearly_salary"),
     )
 
 
+# Size of a salary summary. Its quantiles are off by less than half a percent of the ranks.
+SKETCH_K = 800
+SHARES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
+
+
+def salary_summaries(paid: DataFrame) -> DataFrame:
+    """One quantile sketch of yearly salaries per industry and month, which can be merged."""
+    return paid.groupBy("job_industry_name", "month").agg(
+        F.count("*").alias("postings"), F.kll_sketch_agg_double("yearly_salary", SKETCH_K).alias("salaries")
+    )
+
+
+def salary_percentiles(summaries: DataFrame) -> DataFrame:
+    """Percentiles per industry for each month and, with a NULL month, for all months together."""
+    merged = summaries.groupBy("job_industry_name").agg(
+        F.lit(None).cast("date").alias("month"), F.sum("postings").alias("postings"),
+        F.kll_merge_agg_double("salaries", SKETCH_K).alias("salaries"),
+    )
+    found = [F.kll_sketch_get_quantile_double("salaries", F.lit(share)).alias(name) for name, share in SHARES.items()]
+    return summaries.unionByName(merged).select("job_industry_name", "month", "postings", *found)
+
+
 def us_state(location: str | Column) -> Column:
     """Two capital letters after the last comma of a location, else NULL."""
     loc = F.col(location) if isinstance(location, str) else location

@@ -12,7 +12,7 @@ from hirelens.operators.keyed import KeyedTable, latest_per_key
 from hirelens.plans.cleaning import current_postings, latest_snapshots, strict_postings
 from hirelens.plans.trends import STRICT_LISTINGS_REFERENCE_CTE
 from hirelens.session import output_path
-from hirelens.sources.tables import delivery_id, read_table, read_tables
+from hirelens.sources.tables import delivery_id, read_table, read_tables, stored_once
 
 
 def _yearly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,15 +80,22 @@ def salary_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.salary_by_segment(_yearly(spark, data_dir), names, locations)
 
 
-def salary_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def _industries_and_months(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     t = read_tables(spark, data_dir, "job_industries", "industries")
     names = insights.industry_names(t["job_industries"], t["industries"], keep_unmatched=True)
-    months = (
-        strict_postings(spark, data_dir)
-        .filter(F.col("listed_time").isNotNull())
-        .select("job_id", utc_month("listed_time").alias("month"))
-    )
-    return insights.salary_trend_monthly(_yearly(spark, data_dir), names, months)
+    listed = strict_postings(spark, data_dir).filter(F.col("listed_time").isNotNull())
+    return names, listed.select("job_id", utc_month("listed_time").alias("month"))
+
+
+def salary_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.salary_trend_monthly(_yearly(spark, data_dir), *_industries_and_months(spark, data_dir))
+
+
+def salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary percentiles per industry and month, from summaries written once per delivery."""
+    delivery = delivery_id(spark, data_dir, "postings", "job_industries", "industries")
+    summaries = lambda: insights.salary_summaries(insights.paid_by_industry(_yearly(spark, data_dir), *_industries_and_months(spark, data_dir)))
+    return insights.salary_percentiles(stored_once(spark, output_path(spark, data_dir, "salary_summaries", delivery), summaries))
 
 
 def salary_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

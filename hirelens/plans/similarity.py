@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators import similarity
+from hirelens.operators import bundles, similarity
 from hirelens.operators.insights import job_skill_names
 from hirelens.session import output_path
 from hirelens.sources.tables import read_tables
@@ -32,6 +32,11 @@ def skill_vocabulary_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.select("job_id", "skill_indices", "skill_names", size.alias("vocab_size"))
 
 
+def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of skills, of any size, that many jobs ask for together."""
+    return bundles.skill_bundles(_names(spark, data_dir))
+
+
 def _signed(sets: DataFrame, seed: int) -> DataFrame:
     params = similarity.minhash_params(NUM_HASHES, seed)
     return sets.withColumn("signature", similarity.minhash_signature(F.col("skill_indices"), params))
