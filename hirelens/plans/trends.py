@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.parsing import DECIMAL_SQL_LITERAL, utc_month
-from hirelens.operators import sampling, sketches, trends
+from hirelens.operators import breaks, sampling, sketches, trends
 from hirelens.plans.cleaning import VERSION_HASH_TEXT, strict_postings
 from hirelens.plans.wide import model_rows
 from hirelens.session import output_path
@@ -38,6 +38,11 @@ def skill_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline(spark, data_dir).select("skill_abr", "job_id", "ts")
 
 
+def skill_demand_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which demand for a skill changed its level."""
+    return breaks.demand_breaks(timeline(spark, data_dir))
+
+
 def trending_skills(spark: SparkSession, data_dir: str, as_of: datetime | int | None = None,
                     days: int = 30) -> DataFrame:
     when = trends.epoch_seconds(as_of or trends.DEFAULT_AS_OF)
