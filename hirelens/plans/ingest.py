@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS, TABLE_NAMES
 from hirelens.session import output_path
-from hirelens.sources.tables import delivery_id, read_table
+from hirelens.sources.tables import read_table
 from hirelens.sources.warehouse import Warehouse, rejected_rows, rejection_reason, to_typed, union_all
 
 
@@ -58,20 +58,24 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, target: str | None = N
 
 def warehouse_bulk_load(spark: SparkSession, data_dir: str, batch_id: str | None = None,
                         location: str | None = None, database: str | None = None) -> DataFrame:
-    """Create the typed warehouse tables if absent and append one delivered batch.
+    """Create the typed warehouse tables if absent and append what was delivered since the last load.
 
-    Batches already recorded in the ledger are skipped, so a restarted load
-    never appends a batch twice; the report comes from the ledger.
+    New files are appended to their own table; tables without any stay as they are. The report
+    has the rows loaded and rejected so far. With a ``batch_id``, all files of all tables are
+    that batch, which is appended unless it was loaded before; the report is then of the batch.
     """
-    batch = batch_id or delivery_id(spark, data_dir, *TABLE_NAMES)
     loc = location or output_path(spark, data_dir, "warehouse")
     db = database or "hirelens_wh_" + hashlib.sha1(loc.encode("utf-8")).hexdigest()[:10]
     wh = Warehouse(spark, loc, db)
-    done = wh.loaded(batch)
+    if batch_id is None:
+        for table in TABLE_NAMES:
+            wh.load_new_files(data_dir, table)
+        return wh.totals()
+    done = wh.loaded(batch_id)
     for table in TABLE_NAMES:
         if table not in done:
-            wh.load(table, read_table(spark, data_dir, table), batch)
-    return wh.ledger(batch)
+            wh.load(table, read_table(spark, data_dir, table), batch_id)
+    return wh.ledger(batch_id)
 
 
 # Reference SQL (DuckDB dialect) for the load reports, used by the tests. A row

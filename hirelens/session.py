@@ -66,7 +66,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of what the jobs store (keyed logs, stream state and sinks). A release
 # that changes a stored layout raises it, so jobs start in a fresh location
 # instead of resuming from state they cannot read.
-STORAGE_LAYOUT = "layout-5"
+STORAGE_LAYOUT = "layout-6"
 
 
 def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from hirelens.functions.parsing import whole_number_id
 from hirelens.schemas import REQUIRED_COLUMNS, typed_schema
+from hirelens.sources.deliveries import Journal, new_files, read_files
 
 
 def rejection_reason(table: str, df: DataFrame) -> Column:
@@ -145,6 +147,29 @@ class Warehouse:
             "SELECT loaded_rows, rejected_rows FROM _hirelens_counts"
         )
 
+    def load_new_files(self, data_dir: str, table: str) -> None:
+        """Append the rows of the table's files that no earlier load took.
+
+        The files of a batch are noted before it is loaded, so a load that was interrupted is
+        repeated with the same files, whatever has been delivered since.
+        """
+        notes = Journal(self.spark, f"{self.location}/_files/{table}", "batch_id string, files array<string>")
+        batches = {note["batch_id"]: note["files"] for note in notes.entries()}
+        _, files = new_files(self.spark, data_dir, table, {file for known in batches.values() for file in known})
+        if files:
+            batch_id = "files-" + hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+            notes.enter(batch_id, files)
+            batches[batch_id] = files
+        for batch_id, files in batches.items():
+            if table not in self.loaded(batch_id):
+                self.load(table, read_files(self.spark, table, files), batch_id)
+
+    def totals(self) -> DataFrame:
+        """Rows loaded and rejected for each table over all batches."""
+        return self.spark.table(f"{self.db}.{self.LEDGER}").groupBy("table_name").agg(
+            F.sum("loaded_rows").alias("loaded_rows"), F.sum("rejected_rows").alias("rejected_rows")
+        )
+
     def ledger(self, batch_id: str) -> DataFrame:
         return (
             self.spark.table(f"{self.db}.{self.LEDGER}")

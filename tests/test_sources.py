@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from hirelens.operators import demand
 from hirelens.plans import ingest, reports
+from hirelens.schemas import TABLE_NAMES
 from hirelens.sources import files
 
 
@@ -84,3 +85,19 @@ def test_warehouse_load_is_recorded_once(spark, small_dir):
     for name, (loaded, rejected) in counts.items():
         raw = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).count()
         assert loaded + rejected == raw
+
+
+def test_warehouse_takes_in_only_new_files(spark, small_dir, tmp_path):
+    feed = tmp_path / "feed"
+    for name in TABLE_NAMES:
+        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(str(feed / f"{name}.parquet"))
+    load = lambda: {
+        r.table_name: r.loaded_rows + r.rejected_rows
+        for r in ingest.warehouse_bulk_load(spark, str(feed), location=str(tmp_path / "wh"), database="hirelens_wh_files").collect()
+    }
+    first = load()
+    assert load() == first
+    more = spark.read.parquet(os.path.join(small_dir, "skills.parquet")).limit(3)
+    more.coalesce(1).write.mode("append").parquet(str(feed / "skills.parquet"))
+    assert load() == {**first, "skills": first["skills"] + 3}
+    assert spark.table("hirelens_wh_files.postings").count() <= first["postings"]
