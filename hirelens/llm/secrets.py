@@ -50,7 +50,7 @@ RULES = (
     Rule("code_host", r"gh[opsu]_[A-Za-z0-9]{36}|github_pat_[A-Za-z0-9_]{22,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
-    Rule("url_password", r"[a-z][a-z0-9+.-]*://[^\s:/@]+:[^\s:/@]+@"),
+    Rule("url_password", r"[a-z][a-z0-9+.-]{0,30}://[^\s:/@]+:[^\s:/@]+@"),
 )
 
 #: A query is a trigram, ("and", queries) or ("or", queries); ("and", []) holds for every text.
