@@ -72,3 +72,23 @@ def unparsable_values(postings: DataFrame) -> DataFrame:
         ["job_id"], columns, "column_name", "raw_value"
     )
     return long.filter(is_bad_decimal("raw_value")).select("job_id", "column_name", "raw_value")
+
+
+def reference_audit(tables: dict[str, DataFrame], references: list[tuple[str, str, str]]) -> DataFrame:
+    """Rows that point to nothing, for each (table, column, parent table) of ``references``.
+
+    A table is first counted by the column, so a value that many rows share is looked up once.
+    """
+    parts = []
+    for table, column, parent in references:
+        values = tables[table].groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        held = tables[parent].select(column).distinct().withColumn("_held", F.lit(True))
+        orphan = F.col(column).isNotNull() & F.col("_held").isNull()
+        parts.append(
+            values.join(held, column, "left").agg(
+                F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
+                F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphan_rows"),
+                F.count_if(orphan).alias("orphan_keys"),
+            ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(parent).alias("parent_table"), "*")
+        )
+    return reduce(DataFrame.unionByName, parts)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.operators import enrich, privacy
+from hirelens.operators.generalize import generalize
 from hirelens.plans.wide import MODEL_ROWS_REFERENCE_CTE, model_rows
+from hirelens.session import output_path
 
 QUASI_IDS = ["location", "job_industry_name"]
 SENSITIVE = "salaries_med_salary"
@@ -20,6 +25,17 @@ def k_anonymize_rows(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     return privacy.k_anonymize(rows, QUASI_IDS, k)
 
 
+def k_anonymize_generalized(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Every model-input row, with location and industry shown as ranges that ``k`` rows share."""
+    rows = model_rows(spark, data_dir).select(*enrich.MODEL_COLUMNS)
+    found = generalize(rows, QUASI_IDS, k, output_path(spark, data_dir, "generalized", uuid.uuid4().hex))
+    return found.select(
+        SENSITIVE, "location_from", "location_to",
+        F.col("job_industry_name_from").alias("industry_from"), F.col("job_industry_name_to").alias("industry_to"),
+        "work_type", "remote_allowed", "company_employee_count", "company_follower_count",
+    )
+
+
 def l_diversity_groups(spark: SparkSession, data_dir: str, l: int = 3) -> DataFrame:
     return privacy.l_diverse_groups(model_rows(spark, data_dir), QUASI_IDS, SENSITIVE, l)
 

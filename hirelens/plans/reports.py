@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.parsing import DECIMAL_SQL_LITERAL
 from hirelens.operators import audit, demand
-from hirelens.schemas import DECLARED_KEYS, TABLE_NAMES
+from hirelens.schemas import DECLARED_KEYS, REFERENCES, TABLE_NAMES
 from hirelens.session import output_path
 from hirelens.sources.tables import read_table, read_tables
 
@@ -55,6 +55,11 @@ def table_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.key_audit(read_tables(spark, data_dir, *TABLE_NAMES), DECLARED_KEYS)
 
 
+def table_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that point to a job, company, skill or industry no table holds: joins lose or blank them."""
+    return audit.reference_audit(read_tables(spark, data_dir, *TABLE_NAMES), REFERENCES)
+
+
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.unparsable_values(read_table(spark, data_dir, "postings"))
 
@@ -134,6 +139,15 @@ TABLE_KEY_AUDIT_REFERENCE_SQL = "\nUNION ALL\n".join(
     _key_audit_sql(t, k) for t, k in DECLARED_KEYS.items()
 )
 
+TABLE_REFERENCE_AUDIT_REFERENCE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{parent}' AS parent_table, "
+    f"count(*) FILTER ({column} IS NULL) AS null_rows, "
+    f"count(*) FILTER ({column} NOT IN (SELECT {column} FROM {parent} WHERE {column} IS NOT NULL)) AS orphan_rows, "
+    f"count(DISTINCT {column}) FILTER ({column} NOT IN (SELECT {column} FROM {parent} WHERE {column} IS NOT NULL)) "
+    f"AS orphan_keys FROM {table}"
+    for table, column, parent in REFERENCES
+)
+
 LOAD_ERRORS_REFERENCE_SQL = """
 SELECT job_id, column_name, raw_value
 FROM (

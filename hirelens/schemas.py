@@ -92,6 +92,20 @@ DECLARED_KEYS: dict[str, list[str]] = {
 }
 
 # Columns that must be present for a row to be loaded into a typed table.
+# Columns that name a row of another table: (table, column, parent table).
+REFERENCES: list[tuple[str, str, str]] = [
+    ("salaries", "job_id", "postings"),
+    ("job_skills", "job_id", "postings"),
+    ("job_industries", "job_id", "postings"),
+    ("benefits", "job_id", "postings"),
+    ("job_skills", "skill_abr", "skills"),
+    ("job_industries", "industry_id", "industries"),
+    ("postings", "company_id", "companies"),
+    ("company_industries", "company_id", "companies"),
+    ("company_specialities", "company_id", "companies"),
+    ("employee_counts", "company_id", "companies"),
+]
+
 # A NULL company_id is allowed in postings, which may lack a company.
 REQUIRED_COLUMNS: dict[str, list[str]] = {
     "postings": ["job_id"],
