@@ -2,8 +2,9 @@
 
 Documents stream through keyed state that never expires. For each digest it holds the
 largest id seen, how many documents had it and where the content of the one that
-stays can be read. Digests that several documents share are hits; their texts are then
-compared byte for byte, so unequal texts stay apart even if their digests agree.
+stays can be read. This state answers which document stays. Digests that several documents
+share are hits, whose texts are compared byte for byte: where unequal texts share a digest,
+each text gets an answer of its own.
 """
 
 from __future__ import annotations
@@ -72,21 +73,31 @@ def deduplicate(
     ``group_size``, ``kept`` and ``text_digest``. Null counts as the empty text. A null id
     stays only where all of its group are null, and then has no ``keep_id``. Rows that
     repeat the largest id are all kept: they are one document. Other columns play no part.
+    Very long texts need no special care: only their digests enter the state.
+
+    ``state``: a shared folder that keeps the state for later runs, which then take in only
+    the files added to ``path`` since. Files already taken in must stay.
     """
     seen = stream_digests(spark, path, state or work_path(spark, "exact"), id, text, digest)
-    hits = seen.where("documents > 1").select("digest")
+    hits = seen.where("documents > 1").select("digest", F.col("stays.id").alias("keep_id"), F.col("documents").alias("group_size"))
+    hits = stored(hits, "hits")
     content = F.coalesce(F.col(text), F.lit(""))
     rows = spark.read.parquet(path).select(F.col(id).alias("id"), content.alias("text"), digest(content).alias("digest"))
     # Grouping by the whole text compares all bytes; equal texts within a task are one before they move.
-    equal = rows.groupBy("digest", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    equal = equal.select("digest", F.xxhash64("text").alias("content"), "keep_id", "group_size").where("group_size > 1")
-    groups = stored(equal.join(hits, "digest", "left_semi"), "equal-texts")
-    marked = rows.select("id", "digest", F.xxhash64("text").alias("content")).join(groups, ["digest", "content"], "left")
-    keep_id = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
+    texts = rows.groupBy("digest", "text").agg(F.max("id").alias("own_keep_id"), F.count("*").alias("own_size"))
+    texts = texts.select("digest", F.xxhash64("text").alias("content"), "own_keep_id", "own_size")
+    texts = stored(texts.join(hits, "digest", "left_semi"), "texts-of-hits")
+    unequal = texts.groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1")
+    apart = stored(texts.join(unequal, "digest", "left_semi"), "unequal-texts")
+
+    marked = rows.select("id", "digest", F.xxhash64("text").alias("content")).join(hits, "digest", "left")
+    marked = marked.join(apart, ["digest", "content"], "left")
+    keep_id = F.when(F.col("own_size").isNotNull(), F.col("own_keep_id"))
+    keep_id = keep_id.when(F.col("group_size").isNotNull(), F.col("keep_id")).otherwise(F.col("id"))
     return marked.select(
         F.col("id").alias(id),
         keep_id.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce("own_size", "group_size", F.lit(1)).alias("group_size"),
         F.col("id").eqNullSafe(keep_id).alias("kept"),
         F.col("digest").alias("text_digest"),
     )

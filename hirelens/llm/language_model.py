@@ -79,7 +79,8 @@ def block_words(table: pa.Table) -> pa.Table:
 def score_block(docs: pa.Table, known: pa.Table, tree: suffix_tree.Automaton, totals: Totals) -> list[pa.Table]:
     """Scores of one block's texts; ``known`` has its words that training saw."""
     tokens = totals.words + totals.texts
-    scale = np.log10(tokens + 0.1 * (totals.distinct + 2))  # the end is a distinct token, too
+    distinct = totals.distinct + (totals.texts > 0)  # the end is a distinct token, too
+    scale = np.log10(tokens + 0.1 * (distinct + 1))
     unknown = min(0.5, (totals.once + 1) / (totals.words + 2))
     ends = min(0.5, (totals.texts + 1) / (totals.words + 2))
     vocabulary = known.column("word").combine_chunks().cast(pa.large_string())

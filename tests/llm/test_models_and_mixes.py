@@ -56,7 +56,8 @@ def test_scores_of_held_out_texts(spark):
 def test_scores_of_odd_rows(odd_docs, no_docs):
     rows = language_model.score_texts(odd_docs, F.lit(False)).collect()
     assert len(rows) == odd_docs.count() and all(math.isfinite(r["score"]) and r["score"] < 0 for r in rows)
-    assert language_model.score_texts(odd_docs, F.lit(True)).count() == odd_docs.count()
+    untrained = language_model.score_texts(odd_docs, F.lit(True)).collect()
+    assert len(untrained) == odd_docs.count() and all(r["base_score"] == pytest.approx(0) for r in untrained)
     assert language_model.score_texts(no_docs, F.lit(False)).count() == 0
 
 
@@ -88,6 +89,9 @@ def test_the_stream_goes_on_with_new_files(spark, tmp_path):
     spark.createDataFrame([(3, "a")], "doc_id long, text string").write.mode("append").parquet(path)
     seen = exact.stream_digests(spark, path, state, "doc_id", "text").where("documents = 2").collect()
     assert [row["stays"]["id"] for row in seen] == [3]
+    spark.createDataFrame([(4, "b"), (5, "c"), (0, "a")], "doc_id long, text string").write.mode("append").parquet(path)
+    found = exact.deduplicate(spark, path, state=state).select("doc_id", "keep_id", "group_size").collect()
+    assert sorted(map(tuple, found)) == [(0, 3, 3), (1, 3, 3), (2, 4, 2), (3, 3, 3), (4, 4, 2), (5, 5, 1)]
 
 
 def test_exact_duplicates_of_odd_rows(spark, odd_docs, no_docs, tmp_path):
