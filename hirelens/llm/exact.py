@@ -86,9 +86,8 @@ def deduplicate(
     # Grouping by the whole text compares all bytes; equal texts within a task are one before they move.
     texts = rows.groupBy("digest", "text").agg(F.max("id").alias("own_keep_id"), F.count("*").alias("own_size"))
     texts = texts.select("digest", F.xxhash64("text").alias("content"), "own_keep_id", "own_size")
-    texts = stored(texts.join(hits, "digest", "left_semi"), "texts-of-hits")
-    unequal = texts.groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1")
-    apart = stored(texts.join(unequal, "digest", "left_semi"), "unequal-texts")
+    # A text that all documents of its digest share is confirmed; the others stand apart.
+    apart = stored(texts.join(hits, "digest").where("own_size != group_size").drop("keep_id", "group_size"), "unequal-texts")
 
     marked = rows.select("id", "digest", F.xxhash64("text").alias("content")).join(hits, "digest", "left")
     marked = marked.join(apart, ["digest", "content"], "left")
