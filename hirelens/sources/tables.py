@@ -29,14 +29,14 @@ def delivery_id(spark: SparkSession, data_dir: str, *names: str) -> str:
     """An id for what the tables' files hold now.
 
     It comes from the files' names, sizes and times, so the same delivery gives the same
-    id again and new files in the same folder give a new one.
+    id again and new files in the same folder give a new one. No file is opened.
     """
     files = reduce(DataFrame.union, [
-        read_table(spark, data_dir, name).select(
+        spark.read.format("binaryFile").load(table_path(data_dir, name)).select(
             F.lit(name).alias("table"), "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"
         )
         for name in names
-    ]).distinct()
+    ])
     total = files.select(F.bit_xor(F.xxhash64(*files.columns))).first()[0] or 0
     return f"delivery-{total & (1 << 64) - 1:016x}"
 
@@ -44,14 +44,17 @@ def delivery_id(spark: SparkSession, data_dir: str, *names: str) -> str:
 def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame], *partition_by: str) -> DataFrame:
     """The table at ``path``, written from ``build()`` unless a finished write is there.
 
-    Put the inputs' :func:`delivery_id` in the path, so changed input is built anew.
+    Put the inputs' :func:`delivery_id` in the path, so changed input is built anew. A
+    finished table tells its own columns and ``build`` is not called, except that the types
+    of ``partition_by`` columns, which the files lack, come from its plan.
     """
-    built = build()
     try:
         spark.read.text(f"{path}/_SUCCESS")
     except AnalysisException:
+        built = build()
         built.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(built.schema).parquet(path)
+        return spark.read.schema(built.schema).parquet(path)
+    return spark.read.schema(build().schema).parquet(path) if partition_by else spark.read.parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

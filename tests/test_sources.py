@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -12,6 +13,7 @@ from hirelens.operators import demand
 from hirelens.plans import ingest, reports
 from hirelens.schemas import TABLE_NAMES
 from hirelens.sources import files
+from hirelens.sources.tables import delivery_id, stored_once
 
 
 def _write(text: str) -> str:
@@ -101,3 +103,25 @@ def test_warehouse_takes_in_only_new_files(spark, small_dir, tmp_path):
     more.coalesce(1).write.mode("append").parquet(str(feed / "skills.parquet"))
     assert load() == {**first, "skills": first["skills"] + 3}
     assert spark.table("hirelens_wh_files.postings").count() <= first["postings"]
+
+
+@pytest.mark.parametrize("rows", [[(1, "a"), (None, None)], []])
+def test_a_finished_table_is_read_without_building_it(spark, tmp_path, rows):
+    path, table = str(tmp_path / "table"), spark.createDataFrame(rows, "id long, name string")
+    first = stored_once(spark, path, lambda: table)
+
+    def build():
+        raise AssertionError("the table is there already")
+
+    again = stored_once(spark, path, build)
+    assert again.schema == first.schema
+    assert sorted(again.collect(), key=str) == sorted(rows, key=str)
+
+
+def test_a_delivery_is_known_by_its_files(spark, tmp_path):
+    table = spark.createDataFrame([(1, "a")], "job_id long, skill_abr string")
+    table.write.parquet(str(tmp_path / "job_skills.parquet"))
+    before = delivery_id(spark, str(tmp_path), "job_skills")
+    assert delivery_id(spark, str(tmp_path), "job_skills") == before
+    table.write.mode("append").parquet(str(tmp_path / "job_skills.parquet"))
+    assert delivery_id(spark, str(tmp_path), "job_skills") != before
