@@ -156,7 +156,9 @@ def top_products(
     groups = max(1, -(-asks.count() // query_rows))
     asks = asks.groupBy("dims", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(groups)).alias("group"))
     asks = asks.agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-    pairs = asks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))).join(index, ["dims", "block"])
+    asks = asks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
+    # Spark estimates the queries' size before they are repeated for each block, and would broadcast them all.
+    pairs = asks.join(index.hint("merge"), ["dims", "block"])
     found = pairs.drop("group", "block").mapInArrow(search_blocks(k), "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -145,6 +145,13 @@ def test_search_matches_all_products(spark):
     assert search.top_products(table.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
 
 
+def test_search_sends_no_vectors_through_the_driver(spark):
+    table = spark.range(200).selectExpr("id AS vec_id", "array(id / 200, 0.5D) AS embedding")
+    found = search.top_products(table, F.col("vec_id") % 20 == 0, block_rows=50)
+    assert len(found.collect()) == 50
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pipeline(spark, small_dir):
     import corpus_pipeline
 
