@@ -1,14 +1,13 @@
 """Drop lines that recur across documents, by templates with variable words.
 
-Lines fit one template if they have equally many words and agree in four fifths of
-them, wherever the others stand. To find such lines without comparing all pairs, a
-line's words are dealt in turn to several sets, each of which gives a key: lines that
-differ in fewer words than there are sets share one. Each key has one representative
-line, with which the other lines that have the key are compared word by word.
+Two lines are alike if they have equally many words and agree in four fifths of them,
+wherever the others stand. To find all such pairs without comparing every two lines, a
+line is cut into more parts than words may differ, so that lines which are alike share
+a part. Lines that share one are compared word by word.
 
 Words with digits count as variable unless they are most of the line; such lines, as
-in tables of numbers, recur only when they are equal. A template that occurs in several
-documents stays in the first of them and is dropped from the others.
+in tables of numbers, recur only when they are equal. A line stays in the first
+document that has it and is dropped wherever an earlier document has one like it.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +25,10 @@ from hirelens.llm.batches import slices
 from hirelens.llm.tables import stored
 
 DIGIT = re.compile(r"\d")
-#: A line may differ from the representative in one word of so many.
+#: Two lines may differ in one word of so many.
 ONE_IN = 5
-#: Sets of word positions at most. Short lines have fewer, but always more than words that may differ.
-SETS = 8
+#: Lines with one key that are all compared with each other.
+FEW_LINES = 30
 #: Words whose codes a task remembers before it starts afresh.
 MOST_WORDS = 500_000
 
@@ -61,69 +61,122 @@ def line_template(line: str, codes: WordCodes, min_words: int = 5, min_fixed: in
     return xxhash.xxh3_64_intdigest(" ".join(words)), found.tobytes()
 
 
-def set_keys(codes: bytes) -> list[int]:
-    """A key for each set of word positions that has a fixed word."""
-    words = np.frombuffer(codes, "<u2")
-    sets = min(SETS, words.size // ONE_IN + 1)
-    parts = [words[at::sets].tobytes() for at in range(sets)]
-    return [xxhash.xxh3_64_intdigest(part, words.size * SETS + at) for at, part in enumerate(parts) if part.strip(b"\0")]
+def laid_out(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all lines in a row, and where each line begins, with the end of the last."""
+    bounds = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset : codes.offset + len(codes) + 1]
+    return np.frombuffer(codes.buffers()[2], "<u2"), bounds // 2
 
 
-def agree(left: bytes, right: bytes, min_words: int = 5) -> bool:
-    """Whether two lines differ in at most a fifth of their words and share ``min_words`` fixed ones."""
-    if len(left) != len(right):
-        return False
-    a, b = np.frombuffer(left, "<u2"), np.frombuffer(right, "<u2")
-    same = a == b
-    return (a.size - np.count_nonzero(same)) * ONE_IN <= a.size and np.count_nonzero(same & (a > 0)) >= min_words
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """A hash of each 64-bit number."""
+    numbers = (numbers ^ numbers >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ numbers >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ numbers >> np.uint64(31)
 
 
-def signed(values: list[int]) -> pa.Array:
-    return pa.array(np.array(values, np.uint64).view(np.int64))
+def part_keys(codes: pa.Array, together: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Keys for the parts of each line, and the number of the line that each is for.
+
+    A line has one part more than words that may differ, so lines that agree share a part.
+    Its words are dealt to the parts in turn, or stay ``together`` with their neighbours.
+    """
+    words, bounds = laid_out(codes)
+    sizes = np.diff(bounds)
+    lines, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for size in np.unique(sizes).tolist():
+        own = np.flatnonzero(sizes == size)
+        parts, places = size // ONE_IN + 1, np.arange(size)
+        dealt = places * parts // size if together else places % parts
+        places = places[np.argsort(dealt, kind="stable")]
+        hashes = mixed(words[bounds[own][:, None] + places] + (places.astype(np.uint64) + np.uint64(1) << np.uint64(16)))
+        found = np.add.reduceat(hashes, np.searchsorted(np.sort(dealt), np.arange(parts)), axis=1)
+        lines.append(np.repeat(own, parts))
+        keys.append((found + mixed(np.array([size], np.uint64))).ravel())
+    return np.concatenate(lines), np.concatenate(keys)
+
+
+def agree(left: pa.Array, right: pa.Array, min_words: int = 5) -> np.ndarray:
+    """Which pairs of lines differ in at most a fifth of their words and share ``min_words`` fixed ones."""
+    fits = pc.equal(pc.binary_length(left), pc.binary_length(right)).to_numpy(zero_copy_only=False)
+    pairs = pa.array(np.flatnonzero(fits))
+    if len(pairs):
+        (a, bounds), (b, _) = laid_out(left.take(pairs)), laid_out(right.take(pairs))
+        same = a[: bounds[-1]] == b[: bounds[-1]]
+        differing = np.add.reduceat(~same, bounds[:-1], dtype=np.int64)
+        fixed = np.add.reduceat(same & (a[: bounds[-1]] > 0), bounds[:-1], dtype=np.int64)
+        fits[fits] = (differing * ONE_IN <= np.diff(bounds)) & (fixed >= min_words)
+    return fits
+
+
+def signed(values: list[int] | np.ndarray) -> pa.Array:
+    return pa.array(np.asarray(values, np.uint64).view(np.int64))
 
 
 def recurring_templates(lines: DataFrame, min_words: int) -> DataFrame:
-    """``template`` and ``first``, the first document that has it or one like it, where others follow.
+    """``template`` and ``first``, an earlier document that has it or one like it, where others follow.
 
     ``lines`` has ``document``, ``template`` and ``codes``.
     """
     held = lines.groupBy("template").agg(F.min("document").alias("first"), F.max("document").alias("last"), F.max("codes").alias("codes"))
     held = stored(held, "templates")
 
-    def keys(batches):
-        for batch in batches:
-            found = [set_keys(codes) for codes in batch.column("codes").to_pylist()]
-            row = np.repeat(np.arange(len(found)), [len(own) for own in found])
-            columns = [signed([key for own in found for key in own]), batch.column("template").take(pa.array(row))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "template"])
+    def keys(together: bool):
+        def find(batches):
+            for batch in slices(batches, "codes"):
+                line, key = part_keys(batch.column("codes"), together)
+                columns = [signed(key), *[batch.column(name).take(pa.array(line)) for name in ("template", "first")]]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "template", "first"])
+
+        return find
 
     def compare(batches):
         for batch in batches:
-            pairs = zip(batch.column("codes").to_pylist(), batch.column("other").to_pylist())
-            fits = pa.array([agree(*pair, min_words) for pair in pairs], pa.bool_())
-            yield batch.select(["template", "like", "first"]).filter(fits)
-
-    keyed = stored(held.where("codes <> X''").select("codes", "template").mapInArrow(keys, "key long, template long"), "line-keys")
-    shared = keyed.groupBy("key").agg(F.min("template").alias("like"), F.max("template").alias("most")).where("like < most")
-    pairs = keyed.join(shared.select("key", "like"), "key").where("template <> like").select("template", "like").distinct()
-    pairs = stored(pairs, "line-pairs")
-    others = held.select(F.col("template").alias("like"), F.col("codes").alias("other"))
-    pairs = pairs.join(held.select("template", "first", "codes"), "template").join(others, "like")
-    alike = stored(pairs.mapInArrow(compare, "template long, like long, first long"), "like-lines")
-
-    # A representative fits its own template, too.
-    own = held.join(alike.select(F.col("like").alias("template")).distinct(), "template", "left_semi")
-    fitting = alike.unionByName(own.select("template", F.col("template").alias("like"), "first"))
-    firsts = fitting.groupBy("like").agg(F.min("first").alias("first"))
-    earlier = fitting.select("template", "like").join(firsts, "like").groupBy("template").agg(F.min("first").alias("earlier"))
+            fits = agree(batch.column("codes"), batch.column("other_codes"), min_words)
+            yield batch.select(["template", "before"]).filter(pa.array(fits))
+
+    def alike(pairs: DataFrame, label: str) -> DataFrame:
+        """The ``pairs`` of a template and an ``other`` one that agree, as ``template`` and the other's first document."""
+        others = held.select(F.col("template").alias("other"), F.col("first").alias("before"), F.col("codes").alias("other_codes"))
+        pairs = stored(pairs.select("template", "other").distinct(), "line-pairs")
+        both = pairs.join(held.select("template", "codes"), "template").join(others, "other")
+        return stored(both.mapInArrow(compare, "template long, before long"), label)
+
+    def with_earliest(keyed: DataFrame) -> DataFrame:
+        """The rows of keys that lines of several documents share, with the earliest of these lines."""
+        keyed = keyed.repartition("key")
+        shared = keyed.groupBy("key").agg(
+            F.min_by("template", "first").alias("earliest"), F.min("first").alias("start"), F.max("first").alias("end"), F.count("*").alias("lines")
+        )
+        return stored(keyed.join(shared.where("start < end").drop("end").hint("shuffle_hash"), "key"), "shared-keys")
+
+    def left_open(keyed: DataFrame, near: DataFrame) -> DataFrame:
+        return keyed.where("first > start").join(near.select("template").distinct(), "template", "left_anti")
+
+    # A line with an earlier one like it is dropped wherever it stands, so one such line is enough.
+    # The earliest line of each key settles most; the others are compared with all earlier lines of
+    # their keys. Where these are many, they must share a part of neighbouring words, too.
+    worded = held.where("codes <> X''").select("codes", "template", "first")
+    schema = "key long, template long, first long"
+    keyed = with_earliest(stored(worded.mapInArrow(keys(together=False), schema), "line-keys"))
+    near = alike(keyed.where("first > start").withColumnRenamed("earliest", "other"), "near-lines")
+    crowded = keyed.where(F.col("lines") > FEW_LINES)
+    crowded = crowded.join(left_open(crowded, near).select("key").distinct(), "key", "left_semi").select("key", "template")
+    parts = worded.join(crowded.select("template").distinct(), "template", "left_semi").select("codes", "template", "first")
+    parts = parts.mapInArrow(keys(together=True), schema).withColumnRenamed("key", "part")
+    finer = with_earliest(stored(crowded.join(parts, "template").select(F.xxhash64("key", "part").alias("key"), "template", "first"), "finer-keys"))
+    keyed = keyed.where(F.col("lines") <= FEW_LINES).unionByName(finer)
+    before = keyed.select("key", F.col("template").alias("other"), F.col("first").alias("before"))
+    far = alike(left_open(keyed, near).join(before, "key").where("before < first"), "far-lines")
+
+    earlier = near.union(far).groupBy("template").agg(F.min("before").alias("before"))
     found = held.select("template", "first", "last").join(earlier, "template", "left")
-    return found.select("template", F.least("first", "earlier").alias("first"), "last").where("first < last").drop("last")
+    return found.select("template", F.least("first", "before").alias("first"), "last").where("first < last").drop("last")
 
 
 def drop_recurring_lines(
     docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 5, min_fixed: int = 4
 ) -> DataFrame:
-    """``docs`` with the text less the lines whose template an earlier document has.
+    """``docs`` with the text less the lines that an earlier document has, or has one like.
 
     "Earlier" means a smaller id. Lines under ``min_words`` words always stay: they
     recur by chance. Numbers are variable in lines with at least ``min_fixed`` other

@@ -49,6 +49,33 @@ def test_variable_words_may_stand_anywhere(spark):
     assert {id for id, text in kept.items() if text} == {1, 4, 5, 7}
 
 
+def test_every_recurring_line_is_found(spark):
+    rng = random.Random(5)
+    rows = []
+    for size in (6, 9, 10, 14, 23, 60):
+        for _ in range(6):
+            base = [rng.choice("abcdefgh") * 3 + str(at) * (rng.random() < 0.1) for at in range(size)]
+            for _ in range(8):
+                changed = set(rng.sample(range(size), rng.randint(0, size // 3)))
+                rows.append(" ".join(rng.choice("pqrstuv") * 4 if at in changed else word for at, word in enumerate(base)))
+    # Many lines share their even words, and pairs of them agree in the others, too.
+    for n in range(40):
+        rows.append(" ".join("same" if at % 3 == 0 else f"w{chr(97 + n // 2 % 26)}{chr(97 + at)}" for at in range(14)) + " " * (n % 2))
+    rng.shuffle(rows)
+
+    def alike(left, right):
+        pairs = list(zip(*[["" if any(map(str.isdigit, word)) else word for word in line.split()] for line in (left, right)]))
+        same = [a for a, b in pairs if a == b]
+        if len(left.split()) != len(right.split()):
+            return False
+        return len(same) == len(pairs) or 5 * (len(pairs) - len(same)) <= len(pairs) and sum(map(bool, same)) >= 5
+
+    kept = texts_of(lines.drop_recurring_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    stays = {at for at, row in enumerate(rows) if not any(alike(row, other) for other in rows[:at])}
+    assert 0 < len(stays) < len(rows)
+    assert {id for id, text in kept.items() if text} == stays
+
+
 def test_lines_of_numbers_recur_only_when_equal(spark):
     docs = [(1, "3 14 15 92 65\nnorth 12 14 9 10 7 8"), (2, "1 2 3 4 5\nnorth 3 5 9 11 2 1"), (3, "1 2 3 4 5\nsouth 3 5 9 11 2 1")]
     kept = texts_of(lines.drop_recurring_lines(spark.createDataFrame(docs, "doc_id long, text string")))
