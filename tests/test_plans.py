@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark.sql import functions as F
 
 from hirelens.operators import demand
 from hirelens.plans import cleaning, insights, privacy, trends, wide
+from hirelens.session import output_path
 
 
 def physical(df) -> str:
@@ -62,3 +64,11 @@ def test_demand_is_pre_aggregated_before_the_join(spark, mid_dir):
     t = {n: spark.read.parquet(f"{mid_dir}/{n}.parquet") for n in ("job_skills", "skills")}
     plan = physical(demand.skill_demand(t["job_skills"], t["skills"]))
     assert "partial_count" in plan
+
+
+def test_profile_of_first_rows_stores_no_cleaned_texts(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id AS job_id", "'Nurse' AS title", "'Night shifts' AS description", "1D AS company_id", "string(id) AS views")
+    rows.write.parquet(f"{tmp_path}/postings.parquet")
+    profile = {row["column_name"]: row for row in wide.profile_first_rows(spark, str(tmp_path), n=2).collect()}
+    assert (profile["views"]["count"], profile["views"]["max"], profile["applies"]["count"]) == (2, 1.0, 0)
+    assert not os.path.exists(output_path(spark, str(tmp_path), "clean"))
