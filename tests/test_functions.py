@@ -99,3 +99,8 @@ def test_parse_time_units(spark):
     ).collect()
     assert tuple(got[0])[:2] == ("2024-04-17 23:45:08", "2024-04-17 23:45:08") and got[0][2]
     assert tuple(got[1]) == (None, None, False)
+
+
+def test_scrubbing_stays_out_of_generated_code(spark):
+    texts = one_column(spark, ["C++"]).select(parsing.scrub_text("v"))
+    assert "transform(array(" in texts._jdf.queryExecution().optimizedPlan().toString()
