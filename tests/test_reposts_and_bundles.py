@@ -6,9 +6,10 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelens.operators.bundles import skill_bundles
-from hirelens.operators.reposts import reposts
+from hirelens.operators.reposts import reposts, text_runs
 
 
 def plain_runs(text):
@@ -57,3 +58,9 @@ def test_bundles_match_a_count_of_all_sets(spark, jobs, min_jobs, min_share):
                 chance *= counted[(skill,)] / jobs
             expected[skills] = (n, pytest.approx(n / jobs), pytest.approx(n / jobs / chance))
     assert {tuple(row["skills"]): (row["jobs"], row["support"], row["lift"]) for row in found.collect()} == expected
+
+
+def test_the_runs_of_a_text_are_found_in_one_pass(spark):
+    texts = spark.range(3).selectExpr("string(id) AS text")
+    runs = texts.select(text_runs(F.col("text")).alias("runs")).select("runs", F.xxhash64("runs"))
+    assert runs._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
