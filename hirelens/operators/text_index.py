@@ -24,13 +24,21 @@ def word_index(jobs: DataFrame) -> DataFrame:
     The rows are in the order of the words, so a search reads only the parts of the written
     table that can hold its words. A frequent word spreads over several files.
     """
-    words = job_words(jobs).select("job_id", F.size("words").alias("length"), F.explode("words").alias("word"))
-    counted = words.groupBy("word", "job_id").agg(F.count("*").alias("times"), F.first("length").alias("length"))
+    # An inner explode would first look for empty lists, and find all words a second time for that.
+    words = job_words(jobs).select("job_id", F.size("words").alias("length"), F.explode_outer("words").alias("word"))
+    counted = words.filter(F.col("word").isNotNull()).groupBy("word", "job_id").agg(F.count("*").alias("times"), F.first("length").alias("length"))
     return counted.repartitionByRange("word", "job_id").sortWithinPartitions("word", "job_id")
 
 
-def text_totals(jobs: DataFrame) -> DataFrame:
-    """One row: how many jobs there are and their mean length in words."""
+def text_totals(jobs: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """One row: how many jobs there are and their mean length in words.
+
+    With the jobs' written ``index``, lengths come from it and no text is read again.
+    """
+    if index is not None:
+        words = index.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("words"))
+        mean = F.try_divide(F.col("words").cast("double"), F.col("jobs")).alias("mean_length")
+        return jobs.agg(F.count("*").alias("jobs")).join(F.broadcast(words)).select("jobs", mean)
     return job_words(jobs).agg(F.count("*").alias("jobs"), F.avg(F.size("words")).alias("mean_length"))
 
 

@@ -21,7 +21,7 @@ def posting_search(spark: SparkSession, data_dir: str, phrases: list[str] = SEAR
     """The best matching jobs for each phrase, from a word index written once per delivery."""
     path = output_path(spark, data_dir, "word_index", delivery_id(spark, data_dir, "postings"))
     index = stored_once(spark, f"{path}/words", lambda: text_index.word_index(strict_postings(spark, data_dir)))
-    totals = stored_once(spark, f"{path}/totals", lambda: text_index.text_totals(strict_postings(spark, data_dir)))
+    totals = stored_once(spark, f"{path}/totals", lambda: text_index.text_totals(strict_postings(spark, data_dir), index))
     return text_index.search(index, totals, phrases, best)
 
 

@@ -71,3 +71,22 @@ def test_skills_in_texts_but_not_in_tags(spark):
     assert sorted(map(tuple, untagged_skills(jobs, tags, skills).collect())) == [
         (1, "project management", 1), (1, "sales", 2), (2, "sales", 1), (4, "it it", 2),
     ]
+
+
+def test_the_words_of_a_job_are_found_once_for_the_index(spark):
+    jobs = spark.range(3).selectExpr("id AS job_id", "string(id) AS title", "string(-id) AS description")
+    assert word_index(jobs)._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2  # title and description
+
+
+def test_totals_from_the_index_equal_those_from_the_texts(spark):
+    jobs = spark.createDataFrame([(1, "Night nurse", "a a b"), (2, "", None), (3, "!", "Nurse")], "job_id long, title string, description string")
+    for some in (jobs, jobs.filter("job_id = 2"), jobs.limit(0)):
+        assert text_totals(some, word_index(some)).collect() == text_totals(some).collect()
+
+
+def test_the_words_of_a_job_are_found_once_for_its_skills(spark):
+    jobs = spark.range(3).selectExpr("id AS job_id", "string(id) AS title", "string(-id) AS description")
+    skills = spark.createDataFrame([("IT", "Information Technology")], "skill_abr string, skill_name string")
+    found = untagged_skills(jobs, spark.createDataFrame([], "job_id long, skill_abr string"), skills)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(lower(coalesce(transform(array(description") == 1 and "arrays_zip" not in plan
