@@ -76,13 +76,12 @@ def untagged_skills(jobs: DataFrame, job_skills: DataFrame, skills: DataFrame) -
     named = names.select("name").distinct().select(F.col("name")[0].alias("first"), F.array_join("name", " ").alias("skill_name"))
 
     # Each word is put with as many words after it as the longest name has.
-    def passages(words: str) -> Column:
-        after = [F.slice(words, F.lit(n + 1), F.size(words)).alias(f"word{n}") for n in range(longest)]
-        joined = lambda run: F.concat_ws(" ", *[run[f"word{n}"] for n in range(longest)]).alias("passage")
-        return F.transform(F.arrays_zip(*after), lambda run: F.struct(run["word0"].alias("first"), joined(run)))
+    def passages(words: Column) -> Column:
+        passage = lambda n: F.array_join(F.slice(words, n + 1, F.lit(longest)), " ").alias("passage")
+        return F.transform(words, lambda word, n: F.struct(word.alias("first"), passage(n)))
 
     texts = jobs.select("job_id", *[text_words(scrub_text(column)).alias(column) for column in ("title", "description")])
-    places = texts.select("job_id", F.explode(F.concat(passages("title"), passages("description"))).alias("at")).select("job_id", "at.*")
+    places = texts.select("job_id", F.explode_outer(F.concat(passages(F.col("title")), passages(F.col("description")))).alias("at")).select("job_id", "at.*")
     whole = F.startswith(F.concat("passage", F.lit(" ")), F.concat("skill_name", F.lit(" ")))
     mentions = places.join(named, "first").filter(whole).groupBy("job_id", "skill_name").agg(F.count("*").alias("mentions"))
     tagged = job_skills.join(names, "skill_abr").select("job_id", F.array_join("name", " ").alias("skill_name"))
