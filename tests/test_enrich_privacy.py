@@ -148,3 +148,10 @@ def test_model_input_fills(spark, mid_dir):
     rows = wide.model_input_table(spark, mid_dir)
     nulls = rows.select(*[F.count_if(F.col(c).isNull()).alias(c) for c in rows.columns]).first()
     assert all(nulls[c] == 0 for c in rows.columns if c != "location")
+
+
+def test_profiles_read_the_numbers_of_the_wide_table_alone(spark, small_dir):
+    numbers = wide.wide_numbers(spark, small_dir)
+    assert numbers.columns == wide.WIDE_NUMERIC_COLUMNS
+    rows = wide.wide_table(spark, small_dir).select(*numbers.columns)
+    assert numbers.exceptAll(rows).isEmpty() and rows.exceptAll(numbers).isEmpty()
