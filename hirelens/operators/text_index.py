@@ -77,12 +77,14 @@ def untagged_skills(jobs: DataFrame, job_skills: DataFrame, skills: DataFrame) -
 
     # Each word is put with as many words after it as the longest name has.
     def passages(words: Column) -> Column:
-        passage = lambda n: F.array_join(F.slice(words, n + 1, F.lit(longest)), " ").alias("passage")
-        return F.transform(words, lambda word, n: F.struct(word.alias("first"), passage(n)))
+        after = lambda n: [F.get(words, n + step).alias(f"word{step}") for step in range(1, longest)]
+        return F.transform(words, lambda word, n: F.struct(word.alias("first"), *after(n)))
 
     texts = jobs.select("job_id", *[text_words(scrub_text(column)).alias(column) for column in ("title", "description")])
     places = texts.select("job_id", F.explode_outer(F.concat(passages(F.col("title")), passages(F.col("description")))).alias("at")).select("job_id", "at.*")
-    whole = F.startswith(F.concat("passage", F.lit(" ")), F.concat("skill_name", F.lit(" ")))
+    # Only places that begin like a name are put together.
+    passage = F.concat_ws(" ", "first", *[f"word{step}" for step in range(1, longest)])
+    whole = F.startswith(F.concat(passage, F.lit(" ")), F.concat("skill_name", F.lit(" ")))
     mentions = places.join(named, "first").filter(whole).groupBy("job_id", "skill_name").agg(F.count("*").alias("mentions"))
     tagged = job_skills.join(names, "skill_abr").select("job_id", F.array_join("name", " ").alias("skill_name"))
     return mentions.join(tagged, ["job_id", "skill_name"], "left_anti")

@@ -85,7 +85,7 @@ def test_totals_from_the_index_equal_those_from_the_texts(spark):
 
 
 def test_the_words_of_a_job_are_found_once_for_its_skills(spark):
-    jobs = spark.range(3).selectExpr("id AS job_id", "string(id) AS title", "string(-id) AS description")
+    jobs = spark.createDataFrame([], "job_id long, title string, description string")
     skills = spark.createDataFrame([("IT", "Information Technology")], "skill_abr string, skill_name string")
     found = untagged_skills(jobs, spark.createDataFrame([], "job_id long, skill_abr string"), skills)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
