@@ -12,7 +12,8 @@ document that has it and is dropped wherever an earlier document has one like it
 
 from __future__ import annotations
 
-import re
+import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,44 +22,82 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.batches import slices
+from hirelens.llm.batches import slices, text_bytes
 from hirelens.llm.tables import stored
 
-DIGIT = re.compile(r"\d")
+SPACES = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace()]
+IS_SPACE = np.isin(np.arange(256), [ord(c) for c in SPACES if c.isascii()])
+#: White space and digits beyond ASCII.
+OTHER_SPACES = f"[{''.join(c for c in SPACES if not c.isascii())}]"
+OTHER_DIGITS = f"[{''.join(c for c in map(chr, range(0x80, sys.maxunicode + 1)) if c.isdecimal())}]"
 #: Two lines may differ in one word of so many.
 ONE_IN = 5
 #: Lines with one key that are all compared with each other.
 FEW_LINES = 30
-#: Words whose codes a task remembers before it starts afresh.
-MOST_WORDS = 500_000
-
-
-class WordCodes(dict):
-    """A 16-bit code for each word; 0 for words with digits."""
-
-    def __missing__(self, word: str) -> int:
-        code = 0 if not word.isalpha() and DIGIT.search(word) else xxhash.xxh3_64_intdigest(word) % 65535 + 1
-        self[word] = code
-        return code
-
-
-def line_template(line: str, codes: WordCodes, min_words: int = 5, min_fixed: int = 4) -> tuple[int, bytes] | None:
-    """A digest of the line with its numbers left open, and its words' codes.
-
-    None if it has under ``min_words`` words. Where under ``min_fixed`` words, or under
-    half of them, are fixed, the line is data: the digest is that of its exact text, and
-    there are no codes.
+#: Keys that a task compares at once, about.
+KEYS_AT_ONCE = 1_000_000
+#: Bytes of lines whose words are hashed at once.
+AT_ONCE = 1 << 20
+#: Words of more bytes are hashed one by one.
+LONG_WORD = 64
+#: Masks for the first bytes of eight, by their number.
+FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
+
+def with_plain_signs(lines: pa.Array) -> pa.Array:
+    """The lines with a space for each kind of white space, and a zero for each digit, beyond ASCII."""
+    for signs, plain in ((OTHER_SPACES, " "), (OTHER_DIGITS, "0")):
+        found = pc.match_substring_regex(lines, signs)
+        if pc.any(found).as_py():
+            lines = pc.replace_with_mask(lines, found, pc.replace_substring_regex(lines.filter(found), signs, plain))
+    return lines
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word in the bytes ``data``."""
+    sizes = ends - starts
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(data.size + 1, "<u8", padded, strides=(1,))  # from each byte, it and the next seven
+    hashes = mixed(sizes.astype(np.uint64) ^ eights[starts] & FIRST_BYTES[np.minimum(sizes, 8)])
+    for done in range(8, LONG_WORD, 8):
+        more = np.flatnonzero(sizes > done)
+        found = eights[starts[more] + done] & FIRST_BYTES[np.minimum(sizes[more] - done, 8)]
+        hashes[more] = mixed(hashes[more] ^ found)
+    for at in np.flatnonzero(sizes > LONG_WORD).tolist():
+        hashes[at] = xxhash.xxh3_64_intdigest(data[starts[at] : ends[at]])
+    return hashes
+
+
+def line_templates(lines: pa.Array, min_words: int = 5, min_fixed: int = 4) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Digests of the lines with their numbers left open, and their words' codes.
+
+    Returns the positions of the lines that have ``min_words`` words or more, and both for
+    each of these. A code has 16 bits and is 0 for words with digits. Where under
+    ``min_fixed`` words, or under half of them, are fixed, the line is data: the digest is
+    that of its exact text, and there are no codes.
     """
-    words = line.split()
-    if len(words) < min_words:
-        return None
-    found = np.fromiter(map(codes.__getitem__, words), "<u2", len(words))
-    fixed = np.count_nonzero(found)
-    if fixed < max(min_fixed, len(words) / 2):
-        return xxhash.xxh3_64_intdigest(f"=\n{line}"), b""
-    if fixed < len(words):
-        words = [word if code else "<*>" for word, code in zip(words, found.tolist())]
-    return xxhash.xxh3_64_intdigest(" ".join(words)), found.tobytes()
+    data, line_ends = text_bytes(pc.binary_join_element_wise(with_plain_signs(lines), "\n", ""))
+    edges = np.flatnonzero(np.diff(IS_SPACE[data], prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    sizes = np.diff(np.searchsorted(starts, line_ends), prepend=0)
+    hashes = word_hashes(data, starts, ends)
+    hashes[np.searchsorted(ends, np.flatnonzero(data - np.uint8(0x30) < 10), side="right")] = 0
+
+    long = np.flatnonzero(sizes >= max(min_words, 1))
+    hashes, sizes = hashes[np.repeat(sizes >= max(min_words, 1), sizes)], sizes[long]
+    if not long.size:
+        return long, hashes, pa.array([], pa.binary())
+    starts = np.cumsum(sizes) - sizes
+    fixed = hashes > 0
+    codes = np.where(fixed, hashes % np.uint64(65535) + np.uint64(1), 0).astype("<u2")
+    places = np.arange(hashes.size) - np.repeat(starts, sizes)
+    digests = mixed(np.add.reduceat(mixed(hashes + places.astype(np.uint64)), starts) + sizes.astype(np.uint64))
+    numbers = np.add.reduceat(fixed, starts, dtype=np.int64) < np.maximum(min_fixed, sizes / 2)
+    exact = lines.take(pa.array(long[numbers])).to_pylist()
+    digests[numbers] = np.array([xxhash.xxh3_64_intdigest(f"=\n{line}") for line in exact], np.uint64)
+    bounds = np.concatenate([[0], np.cumsum(np.where(numbers, 0, 2 * sizes))]).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(codes[np.repeat(~numbers, sizes)])]
+    return long, digests, pa.Array.from_buffers(pa.binary(), long.size, buffers)
 
 
 def laid_out(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,8 +147,33 @@ def agree(left: pa.Array, right: pa.Array, min_words: int = 5) -> np.ndarray:
     return fits
 
 
-def signed(values: list[int] | np.ndarray) -> pa.Array:
-    return pa.array(np.asarray(values, np.uint64).view(np.int64))
+def signed(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
+
+
+def with_shared_keys(batches: Iterable[pa.RecordBatch], most: int = 4 * KEYS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The rows whose key another row has, too; all rows where there are more than ``most``.
+
+    ``rows`` of the batches has the bytes of many rows, each a key, a template and a document.
+    """
+    held, size = [], 0
+
+    def rows(found: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in found.T.copy()], ["key", "template", "first"])
+
+    for batch in batches:
+        for packed in batch.column("rows"):
+            held.append(np.frombuffer(packed.as_buffer(), np.int64).reshape(-1, 3))
+            size += len(held[-1])
+            if size > most:
+                yield from map(rows, held)
+                held = []
+    if held:
+        found = np.concatenate(held)
+        order = np.argsort(found[:, 0])
+        key = found[order, 0]
+        same = np.concatenate([[False], key[1:] == key[:-1], [False]])
+        yield rows(found[order[same[:-1] | same[1:]]])
 
 
 def recurring_templates(lines: DataFrame, min_words: int) -> DataFrame:
@@ -129,6 +193,17 @@ def recurring_templates(lines: DataFrame, min_words: int) -> DataFrame:
 
         return find
 
+    def dealt(batches):
+        """The rows of ``keys`` as bytes, in one piece for each part by key."""
+        for batch in keys(together=False)(batches):
+            rows = np.stack([column.to_numpy() for column in batch.columns], axis=1)
+            part = rows[:, 0] % parts
+            order = np.argsort(part, kind="stable")
+            found, starts = np.unique(part[order], return_index=True)
+            bounds = pa.py_buffer((np.append(starts, len(rows)) * rows.itemsize * 3).astype(np.int32))
+            packed = pa.Array.from_buffers(pa.binary(), len(found), [None, bounds, pa.py_buffer(rows[order])])
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), packed], ["part", "rows"])
+
     def compare(batches):
         for batch in batches:
             fits = agree(batch.column("codes"), batch.column("other_codes"), min_words)
@@ -136,14 +211,14 @@ def recurring_templates(lines: DataFrame, min_words: int) -> DataFrame:
 
     def alike(pairs: DataFrame, label: str) -> DataFrame:
         """The ``pairs`` of a template and an ``other`` one that agree, as ``template`` and the other's first document."""
-        others = held.select(F.col("template").alias("other"), F.col("first").alias("before"), F.col("codes").alias("other_codes"))
+        others = sharing.select(F.col("template").alias("other"), F.col("first").alias("before"), F.col("codes").alias("other_codes"))
         pairs = stored(pairs.select("template", "other").distinct(), "line-pairs")
-        both = pairs.join(held.select("template", "codes"), "template").join(others, "other")
+        both = pairs.join(sharing.select("template", "codes"), "template").join(others, "other")
         return stored(both.mapInArrow(compare, "template long, before long"), label)
 
     def with_earliest(keyed: DataFrame) -> DataFrame:
         """The rows of keys that lines of several documents share, with the earliest of these lines."""
-        keyed = keyed.repartition("key")
+        keyed = stored(keyed, "line-keys").repartition("key")
         shared = keyed.groupBy("key").agg(
             F.min_by("template", "first").alias("earliest"), F.min("first").alias("start"), F.max("first").alias("end"), F.count("*").alias("lines")
         )
@@ -157,13 +232,18 @@ def recurring_templates(lines: DataFrame, min_words: int) -> DataFrame:
     # their keys. Where these are many, they must share a part of neighbouring words, too.
     worded = held.where("codes <> X''").select("codes", "template", "first")
     schema = "key long, template long, first long"
-    keyed = with_earliest(stored(worded.mapInArrow(keys(together=False), schema), "line-keys"))
+    # Most keys belong to one line only; these are left out before rows are grouped.
+    size = worded.agg(F.sum(F.octet_length("codes") / (2 * ONE_IN) + 1)).first()[0]
+    parts = int((size or 0) // KEYS_AT_ONCE) + 1
+    keyed = worded.mapInArrow(dealt, "part int, rows binary").repartitionById(parts, "part")
+    keyed = with_earliest(keyed.mapInArrow(with_shared_keys, schema))
+    sharing = stored(worded.join(keyed.select("template").distinct(), "template", "left_semi"), "sharing-templates")
     near = alike(keyed.where("first > start").withColumnRenamed("earliest", "other"), "near-lines")
     crowded = keyed.where(F.col("lines") > FEW_LINES)
     crowded = crowded.join(left_open(crowded, near).select("key").distinct(), "key", "left_semi").select("key", "template")
-    parts = worded.join(crowded.select("template").distinct(), "template", "left_semi").select("codes", "template", "first")
-    parts = parts.mapInArrow(keys(together=True), schema).withColumnRenamed("key", "part")
-    finer = with_earliest(stored(crowded.join(parts, "template").select(F.xxhash64("key", "part").alias("key"), "template", "first"), "finer-keys"))
+    finer = sharing.join(crowded.select("template").distinct(), "template", "left_semi")
+    finer = finer.mapInArrow(keys(together=True), schema).withColumnRenamed("key", "part")
+    finer = with_earliest(crowded.join(finer, "template").select(F.xxhash64("key", "part").alias("key"), "template", "first"))
     keyed = keyed.where(F.col("lines") <= FEW_LINES).unionByName(finer)
     before = keyed.select("key", F.col("template").alias("other"), F.col("first").alias("before"))
     far = alike(left_open(keyed, near).join(before, "key").where("before < first"), "far-lines")
@@ -188,22 +268,16 @@ def drop_recurring_lines(
     version = F.xxhash64(F.col(text))
 
     def templates(batches):
-        known = WordCodes()
         for part in slices(batches, "text"):
-            if len(known) > MOST_WORDS:
-                known.clear()
-            row, line, template, codes = [], [], [], []
-            for number, value in enumerate(part.column("text").to_pylist()):
-                for at, content in enumerate(value.split("\n")):
-                    if found := line_template(content, known, min_words, min_fixed):
-                        row.append(number)
-                        line.append(at)
-                        template.append(found[0])
-                        codes.append(found[1])
-            ids = pa.array(row, pa.int64())
-            columns = [part.column("document").take(ids), part.column("version").take(ids), pa.array(line, pa.int32())]
-            columns += [signed(template), pa.array(codes, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["document", "version", "line", "template", "codes"])
+            split = pc.split_pattern(part.column("text"), "\n")
+            row, sizes = pc.list_parent_indices(split), pc.list_value_length(split).to_numpy()
+            line = np.arange(len(row), dtype=np.int32) - np.repeat(np.cumsum(sizes) - sizes, sizes).astype(np.int32)
+            lines = pa.RecordBatch.from_arrays([row, pa.array(line), split.flatten()], ["row", "line", "text"])
+            for some in slices([lines], "text", AT_ONCE):
+                long, template, codes = line_templates(some.column("text"), min_words, min_fixed)
+                row, line = (some.column(name).take(pa.array(long)) for name in ("row", "line"))
+                columns = [part.column("document").take(row), part.column("version").take(row), line, signed(template), codes]
+                yield pa.RecordBatch.from_arrays(columns, ["document", "version", "line", "template", "codes"])
 
     rows = docs.where(F.col(text).isNotNull()).select(document.alias("document"), version.alias("version"), F.col(text).alias("text"))
     places = stored(rows.mapInArrow(templates, "document long, version long, line int, template long, codes binary"), "lines")

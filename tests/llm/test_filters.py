@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hirelens.llm import lines, quality, urls
@@ -82,6 +83,41 @@ def test_lines_of_numbers_recur_only_when_equal(spark):
     assert kept == {1: docs[0][1], 2: docs[1][1], 3: "south 3 5 9 11 2 1"}
 
 
+def test_templates_leave_numbers_open_in_any_script():
+    long_word = "abcdefgh" * 9
+    same = [
+        ["on 12 May we met Anna", "on\u00a07 May\u2003we  met Anna ", " on \u0663 May we met Anna"],
+        [f"we read {long_word} once more", f"we\tread {long_word}\u3000once more"],
+        [f"we read {long_word}x once more"],
+        [f"we read {long_word[:-1]}x once more"],
+        ["we read once more abcdefgh"],
+        ["we read once abcdefgh more"],
+        ["1 2 3 4 five"],
+        ["1 2 3 4  five"],
+    ]
+    rows = ["too short", "", *[line for group in same for line in group]]
+    long, digests, codes = lines.line_templates(pa.array(rows))
+    assert long.tolist() == list(range(2, len(rows)))
+    found = iter(zip(digests.tolist(), codes.to_pylist()))
+    groups = [{next(found) for _ in group} for group in same]
+    assert all(len(group) == 1 for group in groups) and len(set.union(*groups)) == len(same)
+    assert np.frombuffer(codes[0].as_py(), "<u2").astype(bool).tolist() == [True, False, True, True, True, True]
+    assert codes[-1].as_py() == b""
+
+
+def test_only_rows_with_shared_keys_are_grouped():
+    rows = [(5, 1, 10), (7, 2, 11), (5, 3, 12), (-1, 4, 13), (8, 5, 14), (-1, 6, 15), (5, 7, 16)]
+    packed = [np.array(rows[at : at + 3], np.int64).tobytes() for at in range(0, len(rows), 3)]
+    batches = [pa.RecordBatch.from_pydict({"rows": packed[:1]}), pa.RecordBatch.from_pydict({"rows": packed[1:]})]
+
+    def found(**most):
+        return sorted(tuple(row.values()) for batch in lines.with_shared_keys(iter(batches), **most) for row in batch.to_pylist())
+
+    assert found() == sorted(row for row in rows if row[0] in (5, -1))
+    assert found(most=4) == sorted(rows)  # too many to compare at once: none is lost
+    assert list(lines.with_shared_keys(iter([]))) == []
+
+
 def test_lines_of_odd_rows(odd_docs, no_docs):
     kept = lines.drop_recurring_lines(odd_docs)
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
